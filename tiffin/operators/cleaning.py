@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tiffin.functions import DATA_ERROR, is_cancelled, mean_half_up
+from tiffin.functions.sql import mean_sql as mean_half_up_sql
 from tiffin.sources.tables import Tables
 
 NO_FEEDBACK = "No text feedback provided"
@@ -234,3 +235,89 @@ def tracked_cleaning(raw: Tables) -> Tables:
         ratings=_tracked(raw.ratings, [(7, fill_feedback, ["feedback"])]),
         behavior=raw.behavior,
     )
+
+
+# Independent SQL (DuckDB) over the raw tables: the cleaned tables as common
+# table expressions, for tests that compare the Spark jobs with plain SQL.
+# co: orders, cc: customers, cr: restaurants, cra: ratings, cp: payments,
+# cpf: payments keeping the first id, cb: customer_behavior with typed money.
+MONEY_TEXT_SQL = (
+    "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+(\\.[0-9]{{0,2}})?$') "
+    "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(22,2)) END"
+)
+
+CLEANED_TABLES_SQL = f"""
+co1 AS (
+  SELECT order_id, customer_id, restaurant_id, partner_id, order_time,
+         CASE WHEN status = 'Cancelled' THEN NULL ELSE delivered_time END AS delivered_time,
+         order_amount, COALESCE(delivery_fee, CAST(0 AS DECIMAL(10,2))) AS delivery_fee, status
+  FROM delivery_orders),
+co AS (
+  SELECT order_id, customer_id, restaurant_id, partner_id, order_time,
+         CASE WHEN delivered_time < order_time THEN NULL ELSE delivered_time END AS delivered_time,
+         order_amount, delivery_fee,
+         CASE WHEN delivered_time < order_time THEN 'Data_Error' ELSE status END AS status
+  FROM co1),
+cc1 AS (
+  SELECT customer_id, customer_name, COALESCE(city, 'Unknown') AS city,
+         CASE WHEN gender IS NULL OR gender = '' THEN 'Other' ELSE gender END AS gender, signup_date
+  FROM customers),
+cc AS (
+  SELECT customer_id, customer_name,
+         CASE WHEN lower(city) IN ('bangalore', 'bengluru') THEN 'Bengaluru' ELSE city END AS city,
+         gender, signup_date
+  FROM cc1),
+cr_mean AS (
+  SELECT {mean_half_up_sql("SUM(rating)", "COUNT(rating)", 2, 2, 10)} AS m FROM restaurants),
+cr1 AS (
+  SELECT restaurant_id, restaurant_name, cuisine_type, city,
+         CAST(COALESCE(rating, (SELECT m FROM cr_mean)) AS DECIMAL(10,2)) AS rating
+  FROM restaurants),
+cr AS (
+  SELECT restaurant_id, restaurant_name, cuisine_type, city,
+         CAST(CASE WHEN rating < 1 THEN 1 ELSE rating END AS DECIMAL(10,2)) AS rating
+  FROM cr1),
+cra AS (
+  SELECT rating_id, order_id, customer_rating,
+         CASE WHEN feedback IS NULL OR feedback = '' THEN 'No text feedback provided' ELSE feedback END AS feedback
+  FROM ratings),
+cp_numbered AS (
+  SELECT payment_id, row_number() OVER (PARTITION BY order_id, amount ORDER BY payment_id) AS rn FROM payments),
+cp AS (
+  SELECT * FROM payments
+  WHERE payment_id NOT IN (SELECT payment_id FROM cp_numbered WHERE rn > 1)),
+cpf AS (
+  SELECT payment_id, order_id, payment_mode, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, amount ORDER BY payment_id) AS rn FROM payments)
+  WHERE rn = 1),
+cb AS (
+  SELECT customer_id, total_orders,
+         {MONEY_TEXT_SQL.format(c="total_spending")} AS total_spending,
+         {MONEY_TEXT_SQL.format(c="avg_order_value")} AS avg_order_value,
+         last_order_days, churn_flag
+  FROM customer_behavior)
+"""
+
+CLEAN_ORDERS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM co"
+CLEAN_CUSTOMERS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM cc"
+CLEAN_RESTAURANTS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM cr"
+CLEAN_RATINGS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM cra"
+DEDUPE_PAYMENTS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM cp"
+DEDUPE_PAYMENTS_KEEP_FIRST_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM cpf"
+
+# Rows each cleaning rule changes, counted rule by rule on the raw tables.
+CLEAN_DELIVERY_DATA_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT 1 AS step, 'clear_cancelled_delivery' AS rule_name, 'delivery_orders' AS table_name,
+       CAST(COUNT(*) FILTER (WHERE status = 'Cancelled' AND delivered_time IS NOT NULL) AS BIGINT) AS rows_changed
+FROM delivery_orders
+UNION ALL SELECT 2, 'fill_delivery_fee', 'delivery_orders', CAST(COUNT(*) FILTER (WHERE delivery_fee IS NULL) AS BIGINT) FROM delivery_orders
+UNION ALL SELECT 3, 'fill_gender', 'customers', CAST(COUNT(*) FILTER (WHERE gender IS NULL OR gender = '') AS BIGINT) FROM customers
+UNION ALL SELECT 4, 'fill_city', 'customers', CAST(COUNT(*) FILTER (WHERE city IS NULL) AS BIGINT) FROM customers
+UNION ALL SELECT 5, 'standardize_city', 'customers',
+       CAST(COUNT(*) FILTER (WHERE lower(city) IN ('bangalore', 'bengluru') AND city <> 'Bengaluru') AS BIGINT) FROM cc1
+UNION ALL SELECT 6, 'impute_rating', 'restaurants',
+       CAST(COUNT(*) FILTER (WHERE rating IS NULL AND (SELECT m FROM cr_mean) IS NOT NULL) AS BIGINT) FROM restaurants
+UNION ALL SELECT 7, 'fill_feedback', 'ratings', CAST(COUNT(*) FILTER (WHERE feedback IS NULL OR feedback = '') AS BIGINT) FROM ratings
+UNION ALL SELECT 8, 'dedupe_payments', 'payments', CAST((SELECT COUNT(*) FROM payments) - (SELECT COUNT(*) FROM cp) AS BIGINT)
+UNION ALL SELECT 9, 'floor_rating', 'restaurants', CAST(COUNT(*) FILTER (WHERE rating < 1) AS BIGINT) FROM cr1
+UNION ALL SELECT 10, 'flag_time_anomalies', 'delivery_orders', CAST(COUNT(*) FILTER (WHERE delivered_time < order_time) AS BIGINT) FROM co1"""

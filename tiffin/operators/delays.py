@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import delivery_minutes, is_delivered, mean_half_up, month_of, pct_half_up
+from tiffin.functions.sql import mean_sql, pct_sql
+from tiffin.operators.cleaning import CLEANED_TABLES_SQL
 
 LATE_MINUTES = 45
 
@@ -144,3 +146,76 @@ def compare_city_delivery_times(orders: DataFrame, restaurants: DataFrame, citie
     chosen = restaurants.where(F.col("city").isin(*cities)).select("restaurant_id", "city")
     g = per.join(chosen, "restaurant_id").groupBy("city").agg(F.sum("s").alias("s"), F.sum("k").alias("k"))
     return g.select("city", mean_half_up("s", "k", 2).alias("avg_delivery_time")).orderBy("city")
+
+
+# Independent SQL (DuckDB) over the raw tables, for tests.
+_D = "date_sub('minute', o.order_time, o.delivered_time)"
+
+SLOWEST_RESTAURANTS_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT r.restaurant_name, {mean_sql(f'SUM({_D})', f'COUNT({_D})', 4)} AS avg_delivery_time
+FROM co o JOIN cr r ON o.restaurant_id = r.restaurant_id
+WHERE o.status = 'Delivered'
+GROUP BY r.restaurant_name
+ORDER BY avg_delivery_time DESC NULLS LAST, r.restaurant_name ASC NULLS FIRST
+LIMIT 5"""
+
+SLOWEST_RESTAURANTS_BY_ID_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT r.restaurant_id, r.restaurant_name, {mean_sql(f'SUM({_D})', f'COUNT({_D})', 4)} AS avg_delivery_time
+FROM co o JOIN cr r ON o.restaurant_id = r.restaurant_id
+WHERE o.status = 'Delivered'
+GROUP BY r.restaurant_id, r.restaurant_name
+ORDER BY avg_delivery_time DESC NULLS LAST, r.restaurant_id ASC
+LIMIT 5"""
+
+PARTNER_DELIVERY_TIMES_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT p.partner_name, p.vehicle_type, {mean_sql(f'SUM({_D})', f'COUNT({_D})', 2)} AS avg_delivery_time_minutes
+FROM co o JOIN delivery_partners p ON o.partner_id = p.partner_id
+WHERE o.status = 'Delivered'
+GROUP BY p.partner_id, p.partner_name, p.vehicle_type"""
+
+CITY_DELAYS_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT c.city,
+       CAST(COUNT(*) AS BIGINT) AS total_delivered_orders,
+       {mean_sql(f'SUM({_D})', f'COUNT({_D})', 2)} AS avg_delivery_time,
+       CAST(SUM(CASE WHEN {_D} > 45 THEN 1 ELSE 0 END) AS BIGINT) AS delayed_orders_count,
+       {pct_sql(f'SUM(CASE WHEN {_D} > 45 THEN 1 ELSE 0 END)', 'COUNT(*)', 2)} AS delay_percentage
+FROM co o JOIN cc c ON o.customer_id = c.customer_id
+WHERE o.status = 'Delivered'
+GROUP BY c.city"""
+
+MONTHLY_DELAY_TREND_SQL = f"""WITH {CLEANED_TABLES_SQL},
+g AS (
+  SELECT strftime(o.order_time, '%Y-%m') AS order_month,
+         {mean_sql(f'SUM({_D})', f'COUNT({_D})', 2)} AS a
+  FROM co o WHERE o.status = 'Delivered' GROUP BY 1)
+SELECT order_month, a AS avg_delivery_time,
+       lag(a) OVER (ORDER BY order_month ASC NULLS FIRST) AS previous_month_avg,
+       CAST(a - lag(a) OVER (ORDER BY order_month ASC NULLS FIRST) AS DECIMAL(21,2)) AS month_over_month_change
+FROM g"""
+
+VEHICLE_DELAY_SHARE_SQL = f"""WITH {CLEANED_TABLES_SQL},
+g AS (
+  SELECT c.city, p.vehicle_type, COUNT(*) AS n
+  FROM co o JOIN cc c ON o.customer_id = c.customer_id JOIN delivery_partners p ON o.partner_id = p.partner_id
+  WHERE o.status = 'Delivered' AND {_D} > 45
+  GROUP BY c.city, p.vehicle_type)
+SELECT city, vehicle_type, CAST(n AS BIGINT) AS delayed_orders,
+       {pct_sql('n', 'SUM(n) OVER (PARTITION BY city)', 2)} AS delay_share_pct
+FROM g"""
+
+DELIVERY_TIME_QUANTILES_SQL = f"""WITH {CLEANED_TABLES_SQL},
+d AS (
+  SELECT c.city, {_D} AS m FROM co o JOIN cc c ON o.customer_id = c.customer_id
+  WHERE o.status = 'Delivered' AND {_D} IS NOT NULL),
+r AS (
+  SELECT city, m, row_number() OVER (PARTITION BY city ORDER BY m) AS rn, COUNT(*) OVER (PARTITION BY city) AS n FROM d)
+SELECT city, CAST(MAX(n) AS BIGINT) AS orders_with_time,
+       CAST(MAX(CASE WHEN rn = (n + 1) // 2 THEN m END) AS BIGINT) AS p50_minutes,
+       CAST(MAX(CASE WHEN rn = (9 * n + 9) // 10 THEN m END) AS BIGINT) AS p90_minutes
+FROM r GROUP BY city"""
+
+COMPARE_CITY_DELIVERY_TIMES_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT r.city, {mean_sql(f'SUM({_D})', f'COUNT({_D})', 2)} AS avg_delivery_time
+FROM co o JOIN cr r ON o.restaurant_id = r.restaurant_id
+WHERE o.status = 'Delivered' AND r.city IN ('Delhi', 'Pune')
+GROUP BY r.city"""

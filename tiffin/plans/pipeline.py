@@ -1,0 +1,275 @@
+"""Jobs that store tables: loading typed tables, cleaning, the customer
+feature table and the end-to-end run of every report.
+
+Stored tables go under ``scoped_store(spark, folder)``: a folder inside the
+shared store (``spark.tiffin.store``, else the SQL warehouse) named after the
+input folder, so two inputs never overwrite each other's output.  Every
+write replaces earlier output; the row counts each job reports are gathered
+while the data is written (``DataFrame.observe``), not by a second scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from tiffin.operators import cleaning, features, quality
+from tiffin.operators.cleaning import CLEANING_STEPS, tracked_cleaning
+from tiffin.plans.inputs import typed_tables
+from tiffin.sources.schemas import TABLE_NAMES, TYPED_SCHEMAS
+from tiffin.sources.tables import (
+    Tables,
+    conform_types,
+    failed_conversions,
+    read_table,
+    save_table,
+    scoped_store,
+)
+
+CLEANED = ("delivery_orders", "customers", "restaurants", "ratings", "payments")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def typed_path(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{scoped_store(spark, folder)}/typed/{name}"
+
+
+def clean_path(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{scoped_store(spark, folder)}/clean/{name}"
+
+
+def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the seven raw tables with declared schemas, conform types and store them.
+
+    Returns one row per table: rows read (equal to rows written) and non-null
+    raw values that became null in conversion.
+    """
+    summary = []
+    for name in TABLE_NAMES:
+        raw = read_table(spark, folder, name)
+        obs = Observation(f"load_{name}")
+        watched = raw.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(failed_conversions(name)).alias("failed"))
+        conform_types(watched, name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
+        m = obs.get
+        summary.append((name, int(m["rows"]), int(m["failed"] or 0)))
+    schema = StructType(
+        [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("failed_values", LongType())]
+    )
+    return spark.createDataFrame(summary, schema)
+
+
+def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
+    """Typed tables from the store, loading them first if a table is missing."""
+    if not all(_exists(spark, typed_path(spark, folder, n)) for n in TABLE_NAMES):
+        load_typed_tables(spark, folder)
+    return Tables.from_names(
+        {n: spark.read.schema(TYPED_SCHEMAS[n]).parquet(typed_path(spark, folder, n)) for n in TABLE_NAMES}
+    )
+
+
+def _save_clean(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    return save_table(df, clean_path(spark, folder, name))
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the cleaned orders table."""
+    return _save_clean(spark, folder, "delivery_orders", cleaning.clean_orders(typed_tables(spark, folder).orders))
+
+
+def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _save_clean(spark, folder, "customers", cleaning.clean_customers(typed_tables(spark, folder).customers))
+
+
+def clean_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return _save_clean(spark, folder, "restaurants", cleaning.clean_restaurants(typed_tables(spark, folder).restaurants))
+
+
+def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _save_clean(spark, folder, "ratings", cleaning.clean_ratings(typed_tables(spark, folder).ratings))
+
+
+def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return _save_clean(spark, folder, "payments", cleaning.dedupe_payments(typed_tables(spark, folder).payments))
+
+
+def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
+    """Clean ``typed`` tables into the paths ``out[name]``, counting what each rule changed.
+
+    Returns the per-rule counts and the number of backwards orders before and
+    after cleaning.
+    """
+    seen = Observation("orders_before")
+    watched_orders = typed.orders.observe(seen, F.count_if(quality.is_backwards()).alias("before"))
+    frames = typed.by_name()
+    frames["delivery_orders"] = watched_orders
+    tracked = tracked_cleaning(Tables.from_names(frames)).by_name()
+    counts: dict[int, int] = {}
+    anomalies: dict[str, int] = {}
+    for name in CLEANED:
+        df = tracked[name]
+        flags = [c for c in df.columns if c.startswith("_changed_")]
+        obs = Observation(f"clean_{name}")
+        metrics = [F.count_if(F.col(c)).alias(c) for c in flags]
+        if name == "delivery_orders":
+            metrics.append(F.count_if(quality.is_backwards()).alias("after"))
+        if name == "payments":
+            before = Observation("payments_before")
+            typed_payments = typed.payments.observe(before, F.count(F.lit(1)).alias("rows"))
+            df = cleaning.dedupe_payments(typed_payments)
+            metrics.append(F.count(F.lit(1)).alias("rows"))
+        df.observe(obs, *metrics).drop(*flags).write.mode("overwrite").parquet(out[name])
+        m = obs.get
+        for c in flags:
+            counts[int(c.rsplit("_", 1)[1])] = int(m[c])
+        if name == "delivery_orders":
+            anomalies["after"] = int(m["after"])
+        if name == "payments":
+            counts[8] = int(before.get["rows"]) - int(m["rows"])
+    anomalies["before"] = int(seen.get["before"])
+    rows = [(step, rule, table, counts[step]) for step, rule, table in CLEANING_STEPS]
+    schema = StructType(
+        [
+            StructField("step", IntegerType()),
+            StructField("rule_name", StringType()),
+            StructField("table_name", StringType()),
+            StructField("rows_changed", LongType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema), anomalies
+
+
+def clean_delivery_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw tables in rule order, store the five cleaned tables and
+    report how many rows each rule changed (rows deleted for payments)."""
+    typed = stored_typed_tables(spark, folder)
+    report, _ = run_cleaning(spark, typed, {n: clean_path(spark, folder, n) for n in CLEANED})
+    return report
+
+
+def stored_clean_tables(spark: SparkSession, folder: str) -> Tables:
+    """Cleaned tables from the store, cleaning first if any is missing."""
+    if not all(_exists(spark, clean_path(spark, folder, n)) for n in CLEANED):
+        clean_delivery_data(spark, folder)
+    typed = stored_typed_tables(spark, folder).by_name()
+    frames = {n: spark.read.schema(TYPED_SCHEMAS[n]).parquet(clean_path(spark, folder, n)) for n in CLEANED}
+    frames.update({n: typed[n] for n in TABLE_NAMES if n not in frames})
+    return Tables.from_names(frames)
+
+
+def behaviour_path(spark: SparkSession, folder: str) -> str:
+    return f"{scoped_store(spark, folder)}/customer_behaviour"
+
+
+def build_customer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the per-customer feature table from cleaned tables and store it as ``customer_behaviour``."""
+    t = typed_tables(spark, folder)
+    df = features.customer_features(cleaning.clean_customers(t.customers), cleaning.clean_orders(t.orders))
+    return save_table(df, behaviour_path(spark, folder))
+
+
+
+
+def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, DataFrame]:
+    """Every report over cleaned tables ``t`` and the feature table ``behaviour``."""
+    from tiffin.operators import cancellations, delays, feedback, partners, reach, retention, revenue, scorecards
+
+    o, c, r, p, pay, rat, b = t.orders, t.customers, t.restaurants, t.partners, t.payments, t.ratings, t.behavior
+    return {
+        "slowest_restaurants": delays.slowest_restaurants(o, r),
+        "slowest_restaurants_by_id": delays.slowest_restaurants(o, r, by_id=True),
+        "partner_delivery_times": delays.partner_delivery_times(o, p),
+        "city_delays": delays.city_delays(o, c),
+        "monthly_delay_trend": delays.monthly_delay_trend(o),
+        "vehicle_delay_share": delays.vehicle_delay_share(o, c, p),
+        "delivery_time_quantiles": delays.delivery_time_quantiles(o, c),
+        "compare_city_delivery_times": delays.compare_city_delivery_times(o, r),
+        "restaurant_cancellations": cancellations.restaurant_cancellations(o, r),
+        "city_cancellation_rates": cancellations.city_cancellation_rates(o, c),
+        "city_delay_vs_cancellation": cancellations.city_delay_vs_cancellation(o, c),
+        "cancellations_by_weekday": cancellations.cancellations_by_weekday(o),
+        "cancellations_by_hour": cancellations.cancellations_by_hour(o),
+        "monthly_revenue_loss": cancellations.monthly_revenue_loss(o),
+        "payment_mode_cancellation": cancellations.payment_mode_cancellation(pay, o),
+        "cuisine_cancellation_rates": cancellations.cuisine_cancellation_rates(o, r),
+        "restaurant_revenue": revenue.restaurant_revenue(o, r),
+        "city_revenue_share": revenue.city_revenue_share(o, c),
+        "payment_mode_summary": revenue.payment_mode_summary(pay),
+        "monthly_revenue_trend": revenue.monthly_revenue_trend(o),
+        "weekend_revenue": revenue.weekend_revenue(o),
+        "top_restaurants_in_city": revenue.top_restaurants_in_city(o, r),
+        "cuisine_ratings": revenue.cuisine_ratings(r),
+        "cuisine_category_order_value": revenue.cuisine_category_order_value(o, r),
+        "cuisine_order_value": revenue.cuisine_order_value(o, r),
+        "top_spenders": retention.top_spenders(o, c),
+        "frequent_customers": retention.frequent_customers(o, c),
+        "inactive_customers": retention.inactive_customers(o, c),
+        "churn_signals": retention.churn_signals(o, rat, c),
+        "churn_signals_latest": retention.churn_signals_latest(o, rat, c),
+        "churn_by_last_rating": retention.churn_by_last_rating(behaviour, o, rat),
+        "customer_segments": features.customer_segments(b),
+        "spend_by_churn": features.spend_by_churn(b),
+        "fastest_partners": partners.fastest_partners(o, p),
+        "busiest_partners": partners.busiest_partners(o, p),
+        "partner_failure_rates": partners.partner_failure_rates(o, p),
+        "partner_rating_tiers": partners.partner_rating_tiers(o, p, rat),
+        "payment_mode_ratings": feedback.payment_mode_ratings(pay, rat),
+        "keyword_complaints": feedback.keyword_complaints(rat),
+        "fast_five_star_share": feedback.fast_five_star_share(o, rat),
+        "breakfast_hours": feedback.breakfast_hours(o),
+        "late_night_hours": feedback.late_night_hours(o),
+        "city_scorecard": scorecards.city_scorecard(o, c),
+        "monthly_kpis": scorecards.monthly_kpis(o),
+        "partner_scorecard": scorecards.partner_scorecard(p, o, rat),
+        "restaurant_scorecard": scorecards.restaurant_scorecard(r, o, rat),
+        "approx_restaurant_reach": reach.approx_restaurant_reach(o),
+        "approx_active_customers_monthly": reach.approx_active_customers_monthly(o),
+        "out_of_range_ratings": quality.out_of_range(r, "rating"),
+        "distinct_customer_cities": quality.distinct_values(c, "city"),
+    }
+
+
+def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, audit, clean, build customer features and store every report.
+
+    Each stage stores its tables; a rerun after a stop reuses every table that
+    was completely written (its ``_SUCCESS`` marker is present) and computes
+    only what is missing.  Returns one row per stored output: its stage, name
+    and row count.
+    """
+    root = scoped_store(spark, folder)
+    typed = stored_typed_tables(spark, folder)
+    outputs: list[tuple[str, str, str]] = []
+    audit = f"{root}/audit/audit_constraints"
+    if not _exists(spark, audit):
+        quality.audit_constraints(typed).write.mode("overwrite").parquet(audit)
+    outputs.append(("audit", "audit_constraints", audit))
+    clean = stored_clean_tables(spark, folder)
+    if not _exists(spark, behaviour_path(spark, folder)):
+        features.customer_features(clean.customers, clean.orders).write.mode("overwrite").parquet(
+            behaviour_path(spark, folder)
+        )
+    behaviour = spark.read.parquet(behaviour_path(spark, folder))
+    outputs.append(("features", "customer_behaviour", behaviour_path(spark, folder)))
+    for name, df in _reports_over(clean, behaviour).items():
+        path = f"{root}/reports/{name}"
+        if not _exists(spark, path):
+            df.write.mode("overwrite").parquet(path)
+        outputs.append(("report", name, path))
+    for n in TABLE_NAMES:
+        outputs.append(("typed", n, typed_path(spark, folder, n)))
+    for n in CLEANED:
+        outputs.append(("clean", n, clean_path(spark, folder, n)))
+    counted = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("output"), "rows", F.lit(path).alias("path")
+        )
+        for stage, name, path in outputs
+    ]
+    return quality.union_all(counted)

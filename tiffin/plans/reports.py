@@ -321,3 +321,12 @@ def approx_restaurant_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reach.approx_active_customers_monthly(cleaned_tables(spark, folder).orders)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from tiffin.operators import churn_model
+
+    t = cleaned_tables(spark, folder)
+    return churn_model.churn_propensity(t.customers, t.orders, t.ratings, t.behavior)

@@ -182,3 +182,35 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     spark = df.sparkSession
     return spark.read.parquet(path) if partition_by else spark.read.schema(df.schema).parquet(path)
+
+
+# Independent SQL (DuckDB) over the raw tables, for tests.
+def _money_text_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '{MONEY_TEXT_PATTERN}') THEN TRY_CAST({t} AS DECIMAL(22,2)) END"
+
+
+def _failed_sql(name: str) -> str:
+    checks = [f"({c} IS NOT NULL AND ({_money_text_sql(c)}) IS NULL)" for c in CONVERTED_COLUMNS.get(name, {})]
+    if not checks:
+        return "0"
+    return " + ".join(f"SUM(CASE WHEN {x} THEN 1 ELSE 0 END)" for x in checks)
+
+
+LOAD_TYPED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows, CAST({_failed_sql(n)} AS BIGINT) AS failed_values FROM {n}"
+    for n in TABLE_NAMES
+)
+
+
+def _typed_column_sql(name: str, column: str) -> str:
+    return _money_text_sql(column) if column in CONVERTED_COLUMNS.get(name, {}) else column
+
+
+PROFILE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT(*) - COUNT({_typed_column_sql(n, f.name)}) AS BIGINT) AS null_count FROM {n}"
+    for n in TABLE_NAMES
+    for i, f in enumerate(TYPED_SCHEMAS[n].fields)
+)
