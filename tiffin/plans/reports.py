@@ -329,4 +329,4 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     from tiffin.operators import churn_model
 
     t = cleaned_tables(spark, folder)
-    return churn_model.churn_propensity(t.customers, t.orders, t.ratings, t.behavior)
+    return churn_model.churn_propensity(t.customers, t.orders, t.ratings)
