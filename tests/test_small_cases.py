@@ -5,6 +5,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tiffin.functions import ratio_half_up
 from tiffin.operators import cancellations, cleaning, delays, feedback, features, quality, retention
@@ -173,8 +174,9 @@ def test_ratio_half_up_matches_exact_decimal(spark):
     pairs = [(rng.randint(-10**15, 10**15), rng.randint(1, 10**9)) for _ in range(2000)]
     pairs += [(1, 2), (-1, 2), (5, 2), (3, 8), (0, 5), (2075070, 4000), (7, 0)]
     df = spark.createDataFrame(pairs, "a long, b long")
-    got = df.select("a", "b", ratio_half_up("a", "b", 2).alias("r")).collect()
+    got = df.select("a", "b", ratio_half_up("a", "b", 2).alias("r"), ratio_half_up(F.col("a"), F.col("b"), 2).alias("c")).collect()
     for row in got:
+        assert row.r == row.c
         if row.b == 0:
             assert row.r is None
             continue

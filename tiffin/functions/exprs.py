@@ -60,12 +60,26 @@ def unscaled(c: Column | str, scale: int) -> Column:
     return (_c(c) * F.lit(10**scale)).cast(_WHOLE)
 
 
+def _ratio_sql(a: str, b: str, scale: int, precision: int) -> str:
+    """Spark SQL text of ``ratio_half_up`` for operands given as SQL text."""
+    a = f"CAST(({a}) AS DECIMAL(38,0))"
+    b = f"CAST(({b}) AS DECIMAL(38,0))"
+    q = f"((abs({a}) * {2 * 10**scale} + abs({b})) div (abs({b}) * 2))"
+    sign = f"CAST(signum({a}) * signum({b}) AS DECIMAL(1,0))"
+    step = f"CAST({Decimal(1).scaleb(-scale)} AS DECIMAL({scale + 1},{scale}))"
+    return f"CASE WHEN {b} != 0 THEN CAST(CAST({q} AS DECIMAL(38,0)) * {sign} * {step} AS DECIMAL({precision},{scale})) END"
+
+
 def ratio_half_up(num: Column | str, den: Column | str, scale: int, precision: int = 20) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, exactly.
 
-    ``num`` and ``den`` must hold whole numbers.  The result is a
-    ``decimal(precision, scale)``; it is null when ``den`` is null or 0.
+    ``num`` and ``den`` must hold whole numbers; each is a Column or the name
+    of a column.  The result is a ``decimal(precision, scale)``; it is null
+    when ``den`` is null or 0.  With two column names the expression is built
+    from SQL text in one call, which keeps plan building cheap.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_ratio_sql(f"`{num}`", f"`{den}`", scale, precision))
     a = _c(num).cast(_WHOLE)
     b = _c(den).cast(_WHOLE)
     q = F.call_function("div", F.abs(a) * F.lit(2 * 10**scale) + F.abs(b), F.abs(b) * F.lit(2))
@@ -77,9 +91,15 @@ def ratio_half_up(num: Column | str, den: Column | str, scale: int, precision: i
 
 def mean_half_up(total: Column | str, count: Column | str, scale: int, value_scale: int = 0, precision: int = 20) -> Column:
     """Exact mean ``total / count`` rounded half-up, where ``total`` has ``value_scale`` decimals."""
-    return ratio_half_up(unscaled(total, value_scale), _c(count).cast(_WHOLE) * F.lit(10**value_scale), scale, precision)
+    m = 10**value_scale
+    if isinstance(total, str) and isinstance(count, str):
+        return F.expr(_ratio_sql(f"`{total}` * {m}", f"`{count}` * {m}", scale, precision))
+    return ratio_half_up(unscaled(total, value_scale), _c(count).cast(_WHOLE) * F.lit(m), scale, precision)
 
 
 def pct_half_up(part: Column | str, whole: Column | str, scale: int = 2, value_scale: int = 0, precision: int = 20) -> Column:
     """``100 * part / whole`` rounded half-up; ``part`` and ``whole`` share ``value_scale`` decimals."""
+    m = 10**value_scale
+    if isinstance(part, str) and isinstance(whole, str):
+        return F.expr(_ratio_sql(f"`{part}` * {100 * m}", f"`{whole}` * {m}", scale, precision))
     return ratio_half_up(unscaled(part, value_scale) * F.lit(100), unscaled(whole, value_scale), scale, precision)

@@ -70,7 +70,17 @@ def flag_time_anomalies(orders: DataFrame) -> DataFrame:
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
-    return flag_time_anomalies(fill_delivery_fee(clear_cancelled_delivery(orders)))
+    """All order rules in one projection: rule 1, then 2, then 3."""
+    cleared = F.when(is_cancelled(), F.lit(None)).otherwise(F.col("delivered_time"))
+    back = cleared < F.col("order_time")
+    fee_type = orders.schema["delivery_fee"].dataType
+    return orders.withColumns(
+        {
+            "delivered_time": F.when(back, F.lit(None)).otherwise(cleared),
+            "delivery_fee": F.coalesce("delivery_fee", F.lit(Decimal("0.00")).cast(fee_type)),
+            "status": F.when(back, F.lit(DATA_ERROR)).otherwise(F.col("status")),
+        }
+    )
 
 
 # --- customers --------------------------------------------------------------
@@ -93,7 +103,14 @@ def standardize_city(df: DataFrame, aliases: tuple[str, ...] = BENGALURU_ALIASES
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
-    return standardize_city(fill_city(fill_gender(customers)))
+    """All customer rules in one projection."""
+    city = F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY))
+    return customers.withColumns(
+        {
+            "gender": F.when(_empty_or_null("gender"), F.lit(OTHER_GENDER)).otherwise(F.col("gender")),
+            "city": F.when(F.lower(city).isin(*BENGALURU_ALIASES), F.lit(BENGALURU)).otherwise(city),
+        }
+    )
 
 
 # --- restaurants ------------------------------------------------------------
@@ -119,7 +136,10 @@ def floor_rating(restaurants: DataFrame, low: str = "1.00") -> DataFrame:
 
 
 def clean_restaurants(restaurants: DataFrame) -> DataFrame:
-    return floor_rating(impute_rating(restaurants))
+    """Impute, then floor, in one projection."""
+    lo = F.lit(Decimal("1.00")).cast(DecimalType(10, 2))
+    imputed = F.coalesce(F.col("rating"), mean_rating(restaurants)).cast(DecimalType(10, 2))
+    return restaurants.withColumn("rating", F.when(imputed < lo, lo).otherwise(imputed))
 
 
 # --- ratings ----------------------------------------------------------------
@@ -167,13 +187,13 @@ def dedupe_payments(payments: DataFrame, keep_first: bool = False) -> DataFrame:
 def clean_tables(raw: Tables) -> Tables:
     """All cleaning rules over raw (or typed) tables; partners and behavior pass through."""
     return Tables(
-        orders=clean_orders(raw.orders),
-        customers=clean_customers(raw.customers),
-        restaurants=clean_restaurants(raw.restaurants),
-        partners=raw.partners,
-        payments=dedupe_payments(raw.payments),
-        ratings=clean_ratings(raw.ratings),
-        behavior=raw.behavior,
+        orders=lambda: clean_orders(raw.orders),
+        customers=lambda: clean_customers(raw.customers),
+        restaurants=lambda: clean_restaurants(raw.restaurants),
+        partners=lambda: raw.partners,
+        payments=lambda: dedupe_payments(raw.payments),
+        ratings=lambda: clean_ratings(raw.ratings),
+        behavior=lambda: raw.behavior,
     )
 
 

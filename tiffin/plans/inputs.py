@@ -15,8 +15,9 @@ def raw_tables(spark: SparkSession, folder: str) -> Tables:
 
 def typed_tables(spark: SparkSession, folder: str) -> Tables:
     """Raw tables cast to their declared types (money text becomes decimal)."""
-    raw = read_tables(spark, folder).by_name()
-    return Tables.from_names({n: conform_types(raw[n], n) for n in TABLE_NAMES})
+    raw = read_tables(spark, folder)
+    fields = dict(zip(TABLE_NAMES, ("orders", "customers", "restaurants", "partners", "payments", "ratings", "behavior")))
+    return Tables.from_names({n: (lambda n=n: conform_types(getattr(raw, fields[n]), n)) for n in TABLE_NAMES})
 
 
 def cleaned_tables(spark: SparkSession, folder: str) -> Tables:

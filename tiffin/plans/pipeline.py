@@ -5,12 +5,12 @@ Stored tables go under ``scoped_store(spark, folder)``: a folder inside the
 shared store (``spark.tiffin.store``, else the SQL warehouse) named after the
 input folder, so two inputs never overwrite each other's output.  Every
 write replaces earlier output; the row counts each job reports are gathered
-while the data is written (``DataFrame.observe``), not by a second scan.
+by aggregate jobs that read only the columns the counts need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -49,20 +49,25 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Read the seven raw tables with declared schemas, conform types and store them.
 
     Returns one row per table: rows read (equal to rows written) and non-null
-    raw values that became null in conversion.
+    raw values that became null in conversion.  The counts come from one
+    aggregate job over the raw scans (only the converted columns are read);
+    the stored tables are then written one by one.
     """
-    summary = []
+    counts = quality.union_all(
+        [
+            read_table(spark, folder, n).agg(
+                F.count(F.lit(1)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum(failed_conversions(n)), F.lit(0)).cast("bigint").alias("failed_values"),
+            ).select(F.lit(n).alias("table_name"), "rows", "failed_values")
+            for n in TABLE_NAMES
+        ]
+    ).collect()
     for name in TABLE_NAMES:
-        raw = read_table(spark, folder, name)
-        obs = Observation(f"load_{name}")
-        watched = raw.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(failed_conversions(name)).alias("failed"))
-        conform_types(watched, name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
-        m = obs.get
-        summary.append((name, int(m["rows"]), int(m["failed"] or 0)))
+        conform_types(read_table(spark, folder, name), name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
     schema = StructType(
         [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("failed_values", LongType())]
     )
-    return spark.createDataFrame(summary, schema)
+    return spark.createDataFrame([tuple(r) for r in counts], schema)
 
 
 def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
@@ -102,38 +107,32 @@ def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
     """Clean ``typed`` tables into the paths ``out[name]``, counting what each rule changed.
 
-    Returns the per-rule counts and the number of backwards orders before and
-    after cleaning.
+    One aggregate job counts, per table, the rows each rule changes (plus the
+    backwards orders before and after cleaning); the five cleaned tables are
+    then written.  Returns the per-rule counts and the anomaly counts.
     """
-    seen = Observation("orders_before")
-    watched_orders = typed.orders.observe(seen, F.count_if(quality.is_backwards()).alias("before"))
-    frames = typed.by_name()
-    frames["delivery_orders"] = watched_orders
-    tracked = tracked_cleaning(Tables.from_names(frames)).by_name()
-    counts: dict[int, int] = {}
-    anomalies: dict[str, int] = {}
+    tracked = tracked_cleaning(typed).by_name()
+    parts = []
     for name in CLEANED:
-        df = tracked[name]
-        flags = [c for c in df.columns if c.startswith("_changed_")]
-        obs = Observation(f"clean_{name}")
-        metrics = [F.count_if(F.col(c)).alias(c) for c in flags]
-        if name == "delivery_orders":
-            metrics.append(F.count_if(quality.is_backwards()).alias("after"))
-        if name == "payments":
-            before = Observation("payments_before")
-            typed_payments = typed.payments.observe(before, F.count(F.lit(1)).alias("rows"))
-            df = cleaning.dedupe_payments(typed_payments)
-            metrics.append(F.count(F.lit(1)).alias("rows"))
-        df.observe(obs, *metrics).drop(*flags).write.mode("overwrite").parquet(out[name])
-        m = obs.get
-        for c in flags:
-            counts[int(c.rsplit("_", 1)[1])] = int(m[c])
-        if name == "delivery_orders":
-            anomalies["after"] = int(m["after"])
         if name == "payments":
-            counts[8] = int(before.get["rows"]) - int(m["rows"])
-    anomalies["before"] = int(seen.get["before"])
-    rows = [(step, rule, table, counts[step]) for step, rule, table in CLEANING_STEPS]
+            continue
+        flags = sorted((c for c in tracked[name].columns if c.startswith("_changed_")), key=lambda c: int(c.rsplit("_", 1)[1]))
+        pairs = ", ".join(f"{int(c.rsplit('_', 1)[1])}, `{c}`" for c in flags)
+        agg = tracked[name].agg(*[F.count_if(F.col(c)).alias(c) for c in flags])
+        parts.append(agg.selectExpr(f"stack({len(flags)}, {pairs}) AS (step, rows_changed)"))
+    deleted = typed.payments.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(8).alias("step"), (F.col("n") - tracked["payments"].agg(F.count(F.lit(1))).scalar()).alias("rows_changed")
+    )
+    backwards = typed.orders.agg(F.count_if(quality.is_backwards()).alias("rows_changed")).select(
+        F.lit(0).alias("step"), "rows_changed"
+    )
+    steps = {int(r.step): int(r.rows_changed) for r in quality.union_all(parts + [deleted, backwards]).collect()}
+    anomalies = {"before": steps.pop(0)}
+    for name in CLEANED:
+        df = tracked[name]
+        df.drop(*[c for c in df.columns if c.startswith("_changed_")]).write.mode("overwrite").parquet(out[name])
+    anomalies["after"] = spark.read.parquet(out["delivery_orders"]).where(quality.is_backwards()).count()
+    rows = [(step, rule, table, steps[step]) for step, rule, table in CLEANING_STEPS]
     schema = StructType(
         [
             StructField("step", IntegerType()),

@@ -8,7 +8,7 @@ changed type fails at read time instead of deep inside a report.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,24 +47,37 @@ _TABLE_OF_FIELD = {
 }
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The seven marketplace tables as DataFrames."""
+    """The seven marketplace tables as DataFrames.
 
-    orders: DataFrame
-    customers: DataFrame
-    restaurants: DataFrame
-    partners: DataFrame
-    payments: DataFrame
-    ratings: DataFrame
-    behavior: DataFrame
+    Each table may be given as a DataFrame or as a function that builds one;
+    a function is called on first use only, so a report that needs two tables
+    never plans the other five.
+    """
+
+    FIELDS = tuple(_TABLE_OF_FIELD)
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(self.FIELDS) - set(tables)
+        if missing:
+            raise TypeError(f"missing tables: {sorted(missing)}")
+        self._sources = tables
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.FIELDS:
+            raise AttributeError(name)
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source if isinstance(source, DataFrame) else source()
+        return self._built[name]
 
     def by_name(self) -> dict[str, DataFrame]:
         """Map of stored table name (e.g. ``delivery_orders``) to DataFrame."""
-        return {_TABLE_OF_FIELD[f.name]: getattr(self, f.name) for f in fields(self)}
+        return {_TABLE_OF_FIELD[f]: getattr(self, f) for f in self.FIELDS}
 
     @classmethod
-    def from_names(cls, frames: dict[str, DataFrame]) -> "Tables":
+    def from_names(cls, frames: dict[str, DataFrame | Callable[[], DataFrame]]) -> "Tables":
         return cls(**{attr: frames[name] for attr, name in _TABLE_OF_FIELD.items()})
 
 
@@ -80,7 +93,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 def read_tables(spark: SparkSession, folder: str, typed: bool = False) -> Tables:
     """Read all seven tables from ``folder``; ``typed=True`` reads tables already conformed."""
     schemas = TYPED_SCHEMAS if typed else RAW_SCHEMAS
-    return Tables.from_names({n: read_table(spark, folder, n, schemas[n]) for n in TABLE_NAMES})
+    return Tables.from_names({n: (lambda n=n: read_table(spark, folder, n, schemas[n])) for n in TABLE_NAMES})
 
 
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -106,6 +119,10 @@ def money_text(c: Column | str) -> Column:
 def conform_types(df: DataFrame, name: str) -> DataFrame:
     """Cast a raw table to its typed schema, in one projection (no shuffle)."""
     converted = CONVERTED_COLUMNS.get(name, {})
+    if not converted and [(f.name, f.dataType) for f in df.schema.fields] == [
+        (f.name, f.dataType) for f in TYPED_SCHEMAS[name].fields
+    ]:
+        return df
     cols = []
     for f in TYPED_SCHEMAS[name].fields:
         if f.name in converted:
