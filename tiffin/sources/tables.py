@@ -174,8 +174,14 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: ``spark.tiffin.store``, else under the SQL warehouse."""
-    root = spark.conf.get(STORE_CONF, None)
+    """Shared folder for stored tables and job progress.
+
+    ``spark.tiffin.store`` if set, else the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``), else a folder under the SQL warehouse.  Stored
+    versions cut the lineage of incremental jobs, so on a cluster they belong
+    in a folder every executor can reach.
+    """
+    root = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tiffin"
     return root.rstrip("/")
