@@ -1,2 +1,2 @@
 """Jobs: functions of ``(spark, folder)`` that read the marketplace tables from
-``folder`` and run one report, audit or pipeline over them."""
+``folder`` and run one report, audit or cleaning stage over them."""

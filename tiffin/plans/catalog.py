@@ -23,14 +23,14 @@ from tiffin.operators import (
     revenue,
     scorecards,
 )
-from tiffin.plans import pipeline, reports, streams
+from tiffin.plans import reports, stages, streams
 from tiffin.sources import tables
 from tiffin.streaming import running
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-PIPELINE_JOBS = (
+STAGE_JOBS = (
     "load_typed_tables",
     "clean_orders",
     "clean_customers",
@@ -46,7 +46,7 @@ STREAM_JOBS = ("stream_city_delays", "stream_cancellations_by_hour", "stream_mon
 
 def jobs() -> dict[str, Job]:
     """Jobs taking (spark, folder of raw tables)."""
-    out: dict[str, Job] = {name: getattr(pipeline, name) for name in PIPELINE_JOBS}
+    out: dict[str, Job] = {name: getattr(stages, name) for name in STAGE_JOBS}
     for name, fn in vars(reports).items():
         if callable(fn) and getattr(fn, "__module__", None) == reports.__name__ and not name.startswith("_"):
             out[name] = fn
