@@ -10,7 +10,7 @@ by aggregate jobs that read only the columns the counts need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -45,29 +45,41 @@ def clean_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{scoped_store(spark, folder)}/clean/{name}"
 
 
+def _write_observed(df: DataFrame, path: str, *metrics: Column, drop: tuple[str, ...] = ()) -> dict[str, int]:
+    """Write ``df`` (less the ``drop`` columns) to ``path`` and return ``metrics``
+    gathered by the same pass.
+
+    The metrics are observed directly beneath the write, in the stage that
+    writes, so every row is counted exactly once even when tasks are retried.
+    """
+    obs = Observation()
+    df.observe(obs, *metrics).drop(*drop).write.mode("overwrite").parquet(path)
+    return {k: int(v or 0) for k, v in obs.get.items()}
+
+
 def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Read the seven raw tables with declared schemas, conform types and store them.
 
     Returns one row per table: rows read (equal to rows written) and non-null
-    raw values that became null in conversion.  The counts come from one
-    aggregate job over the raw scans (only the converted columns are read);
-    the stored tables are then written one by one.
+    raw values that became null in conversion.  Each table is read once: the
+    counts are observed on the raw rows while the typed rows are written.
     """
-    counts = quality.union_all(
-        [
-            read_table(spark, folder, n).agg(
-                F.count(F.lit(1)).cast("bigint").alias("rows"),
-                F.coalesce(F.sum(failed_conversions(n)), F.lit(0)).cast("bigint").alias("failed_values"),
-            ).select(F.lit(n).alias("table_name"), "rows", "failed_values")
-            for n in TABLE_NAMES
-        ]
-    ).collect()
+    rows = []
     for name in TABLE_NAMES:
-        conform_types(read_table(spark, folder, name), name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
+        raw = read_table(spark, folder, name)
+        obs = Observation()
+        observed = raw.observe(
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(failed_conversions(name)), F.lit(0)).alias("failed_values"),
+        )
+        conform_types(observed, name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
+        m = obs.get
+        rows.append((name, int(m["rows"]), int(m["failed_values"])))
     schema = StructType(
         [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("failed_values", LongType())]
     )
-    return spark.createDataFrame([tuple(r) for r in counts], schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
@@ -107,31 +119,30 @@ def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
     """Clean ``typed`` tables into the paths ``out[name]``, counting what each rule changed.
 
-    One aggregate job counts, per table, the rows each rule changes (plus the
-    backwards orders before and after cleaning); the five cleaned tables are
-    then written.  Returns the per-rule counts and the anomaly counts.
+    Each table is read once: the rows each rule changes, and the backwards
+    orders before and after cleaning, are observed while the cleaned table is
+    written.  Payments lose rows instead, so their input rows are counted by a
+    count-only scan.  Returns the per-rule counts and the anomaly counts.
     """
-    tracked = tracked_cleaning(typed).by_name()
-    parts = []
-    for name in CLEANED:
-        if name == "payments":
-            continue
-        flags = sorted((c for c in tracked[name].columns if c.startswith("_changed_")), key=lambda c: int(c.rsplit("_", 1)[1]))
-        pairs = ", ".join(f"{int(c.rsplit('_', 1)[1])}, `{c}`" for c in flags)
-        agg = tracked[name].agg(*[F.count_if(F.col(c)).alias(c) for c in flags])
-        parts.append(agg.selectExpr(f"stack({len(flags)}, {pairs}) AS (step, rows_changed)"))
-    deleted = typed.payments.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(8).alias("step"), (F.col("n") - tracked["payments"].agg(F.count(F.lit(1))).scalar()).alias("rows_changed")
+    before = Observation()
+    source = Tables.from_names(
+        {**typed.by_name(), "delivery_orders": typed.orders.observe(before, F.count_if(quality.is_backwards()).alias("n"))}
     )
-    backwards = typed.orders.agg(F.count_if(quality.is_backwards()).alias("rows_changed")).select(
-        F.lit(0).alias("step"), "rows_changed"
-    )
-    steps = {int(r.step): int(r.rows_changed) for r in quality.union_all(parts + [deleted, backwards]).collect()}
-    anomalies = {"before": steps.pop(0)}
+    tracked = tracked_cleaning(source).by_name()
+    steps: dict[int, int] = {}
+    anomalies: dict[str, int] = {}
     for name in CLEANED:
         df = tracked[name]
-        df.drop(*[c for c in df.columns if c.startswith("_changed_")]).write.mode("overwrite").parquet(out[name])
-    anomalies["after"] = spark.read.parquet(out["delivery_orders"]).where(quality.is_backwards()).count()
+        flags = tuple(c for c in df.columns if c.startswith("_changed_"))
+        metrics = [F.count_if(F.col(c)).alias(c) for c in flags] + [F.count(F.lit(1)).alias("_rows")]
+        if name == "delivery_orders":
+            metrics.append(F.count_if(quality.is_backwards()).alias("_backwards"))
+        got = _write_observed(df, out[name], *metrics, drop=flags)
+        steps.update({int(c.rsplit("_", 1)[1]): got[c] for c in flags})
+        if name == "delivery_orders":
+            anomalies = {"before": int(before.get["n"] or 0), "after": got["_backwards"]}
+        if name == "payments":
+            steps[8] = typed.payments.count() - got["_rows"]
     rows = [(step, rule, table, steps[step]) for step, rule, table in CLEANING_STEPS]
     schema = StructType(
         [
