@@ -10,6 +10,8 @@ by aggregate jobs that read only the columns the counts need.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -27,6 +29,9 @@ from tiffin.sources.tables import (
     scoped_store,
 )
 
+# Session setting: how many report writes run_all_reports submits at once.
+CONCURRENT_JOBS_CONF = "spark.tiffin.concurrentJobs"
+
 CLEANED = ("delivery_orders", "customers", "restaurants", "ratings", "payments")
 
 
@@ -45,6 +50,17 @@ def clean_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{scoped_store(spark, folder)}/clean/{name}"
 
 
+def _concurrently(spark: SparkSession, tasks: list) -> list:
+    """Run the job-submitting functions ``tasks`` a few at a time and return their results in order.
+
+    The jobs are independent writes; submitting several at once lets small
+    ones share the executors instead of running one after another.
+    """
+    workers = max(1, int(spark.conf.get(CONCURRENT_JOBS_CONF, "4")))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _write_observed(df: DataFrame, path: str, *metrics: Column, drop: tuple[str, ...] = ()) -> dict[str, int]:
     """Write ``df`` (less the ``drop`` columns) to ``path`` and return ``metrics``
     gathered by the same pass.
@@ -64,18 +80,19 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     raw values that became null in conversion.  Each table is read once: the
     counts are observed on the raw rows while the typed rows are written.
     """
-    rows = []
-    for name in TABLE_NAMES:
-        raw = read_table(spark, folder, name)
+
+    def load(name: str) -> tuple[str, int, int]:
         obs = Observation()
-        observed = raw.observe(
+        observed = read_table(spark, folder, name).observe(
             obs,
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(failed_conversions(name)), F.lit(0)).alias("failed_values"),
         )
         conform_types(observed, name).write.mode("overwrite").parquet(typed_path(spark, folder, name))
         m = obs.get
-        rows.append((name, int(m["rows"]), int(m["failed_values"])))
+        return name, int(m["rows"]), int(m["failed_values"])
+
+    rows = _concurrently(spark, [lambda n=n: load(n) for n in TABLE_NAMES])
     schema = StructType(
         [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("failed_values", LongType())]
     )
@@ -129,20 +146,19 @@ def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tup
         {**typed.by_name(), "delivery_orders": typed.orders.observe(before, F.count_if(quality.is_backwards()).alias("n"))}
     )
     tracked = tracked_cleaning(source).by_name()
-    steps: dict[int, int] = {}
-    anomalies: dict[str, int] = {}
-    for name in CLEANED:
+
+    def write(name: str) -> tuple[tuple[str, ...], dict[str, int]]:
         df = tracked[name]
         flags = tuple(c for c in df.columns if c.startswith("_changed_"))
         metrics = [F.count_if(F.col(c)).alias(c) for c in flags] + [F.count(F.lit(1)).alias("_rows")]
         if name == "delivery_orders":
             metrics.append(F.count_if(quality.is_backwards()).alias("_backwards"))
-        got = _write_observed(df, out[name], *metrics, drop=flags)
-        steps.update({int(c.rsplit("_", 1)[1]): got[c] for c in flags})
-        if name == "delivery_orders":
-            anomalies = {"before": int(before.get["n"] or 0), "after": got["_backwards"]}
-        if name == "payments":
-            steps[8] = typed.payments.count() - got["_rows"]
+        return flags, _write_observed(df, out[name], *metrics, drop=flags)
+
+    written = dict(zip(CLEANED, _concurrently(spark, [lambda n=n: write(n) for n in CLEANED])))
+    steps = {int(c.rsplit("_", 1)[1]): got[c] for flags, got in written.values() for c in flags}
+    steps[8] = typed.payments.count() - written["payments"][1]["_rows"]
+    anomalies = {"before": int(before.get["n"] or 0), "after": written["delivery_orders"][1]["_backwards"]}
     rows = [(step, rule, table, steps[step]) for step, rule, table in CLEANING_STEPS]
     schema = StructType(
         [
@@ -267,11 +283,13 @@ def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
         )
     behaviour = spark.read.parquet(behaviour_path(spark, folder))
     outputs.append(("features", "customer_behaviour", behaviour_path(spark, folder)))
+    pending = []
     for name, df in _reports_over(clean, behaviour).items():
         path = f"{root}/reports/{name}"
         if not _exists(spark, path):
-            df.write.mode("overwrite").parquet(path)
+            pending.append((df, path))
         outputs.append(("report", name, path))
+    _concurrently(spark, [lambda d=df, p=path: d.write.mode("overwrite").parquet(p) for df, path in pending])
     for n in TABLE_NAMES:
         outputs.append(("typed", n, typed_path(spark, folder, n)))
     for n in CLEANED:
