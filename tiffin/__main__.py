@@ -12,9 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from tiffin.plans.catalog import jobs
+from tiffin.plans.session import session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -30,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; 'list' prints the job names")
-    spark = SparkSession.builder.appName(f"tiffin-{args.job}").getOrCreate()
+    spark = session(f"tiffin-{args.job}")
     result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

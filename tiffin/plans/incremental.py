@@ -17,8 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tiffin.operators.current import ORDER_COLUMNS, latest_state, merge_current
 from tiffin.operators.features import (
@@ -34,30 +36,19 @@ from tiffin.sources.schemas import ORDERS, RAW_SCHEMAS
 class VersionedTable:
     """Versions of one stored table and the record of batches applied to it."""
 
+    RECORD_SCHEMA = StructType([StructField("batch_id", StringType()), StructField("version", IntegerType())])
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._fs_path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._fs_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _marker(self, batch_id: str):
-        return self._fs_path(f"{self.path}/applied/{batch_id}")
 
     def applied(self) -> dict[str, int]:
-        """Applied batch ids and the version each produced."""
-        folder = self._fs_path(f"{self.path}/applied")
-        if not self._fs.exists(folder):
+        """Applied batch ids and the version each produced (one small record per batch)."""
+        try:
+            records = self.spark.read.schema(self.RECORD_SCHEMA).parquet(f"{self.path}/applied/*")
+        except AnalysisException:
             return {}
-        out = {}
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            stream = self._fs.open(status.getPath())
-            try:
-                out[name] = int(stream.readUTF())
-            finally:
-                stream.close()
-        return out
+        return {r.batch_id: int(r.version) for r in records.collect()}
 
     def current_version(self) -> int | None:
         versions = self.applied().values()
@@ -67,11 +58,10 @@ class VersionedTable:
         return f"{self.path}/v={n}"
 
     def record(self, batch_id: str, version: int) -> None:
-        stream = self._fs.create(self._marker(batch_id), True)
-        try:
-            stream.writeUTF(str(version))
-        finally:
-            stream.close()
+        """Record ``batch_id`` as applied; the record appears only once its write commits."""
+        self.spark.createDataFrame([(batch_id, version)], self.RECORD_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.path}/applied/{batch_id}")
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -36,10 +37,16 @@ CLEANED = ("delivery_orders", "customers", "restaurants", "ratings", "payments")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``.
+
+    Loading a path checks that it exists without reading it; the binary-file
+    source has a fixed schema, so no job runs.
+    """
+    try:
+        spark.read.format("binaryFile").load(path + "/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 def typed_path(spark: SparkSession, folder: str, name: str) -> str:
