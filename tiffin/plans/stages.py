@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tiffin.operators import cleaning, features, quality
 from tiffin.operators.cleaning import CLEANING_STEPS, tracked_cleaning
@@ -36,17 +35,53 @@ CONCURRENT_JOBS_CONF = "spark.tiffin.concurrentJobs"
 CLEANED = ("delivery_orders", "customers", "restaurants", "ratings", "payments")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``.
+class CompletedOutputs:
+    """Which stored outputs of one input's store were completely written.
 
-    Loading a path checks that it exists without reading it; the binary-file
-    source has a fixed schema, so no job runs.
+    Outputs are written in groups (typed tables, cleaned tables, audit,
+    features, reports).  Each group has one small record table under
+    ``<store>/completed/<group>`` listing its outputs and whether each is
+    complete.  Before a group writes, its outputs are recorded as incomplete;
+    once every write has committed, as complete.  A stop in between leaves
+    them incomplete, so the next run writes them again.  The record folder is
+    created (empty) on first use, so a lookup never reads a missing path.
     """
-    try:
-        spark.read.format("binaryFile").load(path + "/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+
+    SCHEMA = StructType([StructField("path", StringType()), StructField("complete", BooleanType())])
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.spark = spark
+        self.folder = f"{store}/completed"
+        spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(f"{self.folder}/start")
+
+    def complete(self) -> set[str]:
+        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*").where("complete")
+        return {r.path for r in rows.select("path").collect()}
+
+    def _record(self, group: str, status: dict[str, bool]) -> None:
+        self.spark.createDataFrame(sorted(status.items()), self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.folder}/{group}"
+        )
+
+    def write_group(self, group: str, writes: dict[str, object], force: bool = False) -> list:
+        """Run ``writes`` (path -> function writing it) for the paths not yet
+        complete, or for all of them with ``force``.
+
+        Returns the functions' results for the paths written, in order.
+        """
+        done = set() if force else self.complete()
+        status = {p: p in done for p in writes}
+        pending = [p for p in writes if not status[p]]
+        if not pending:
+            return []
+        self._record(group, status)
+        results = _concurrently(self.spark, [writes[p] for p in pending])
+        self._record(group, dict.fromkeys(writes, True))
+        return results
+
+
+def completed_outputs(spark: SparkSession, folder: str) -> CompletedOutputs:
+    return CompletedOutputs(spark, scoped_store(spark, folder))
 
 
 def typed_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -99,7 +134,8 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
         m = obs.get
         return name, int(m["rows"]), int(m["failed_values"])
 
-    rows = _concurrently(spark, [lambda n=n: load(n) for n in TABLE_NAMES])
+    writes = {typed_path(spark, folder, n): (lambda n=n: load(n)) for n in TABLE_NAMES}
+    rows = completed_outputs(spark, folder).write_group("typed", writes, force=True)
     schema = StructType(
         [StructField("table_name", StringType()), StructField("rows", LongType()), StructField("failed_values", LongType())]
     )
@@ -108,7 +144,8 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
     """Typed tables from the store, loading them first if a table is missing."""
-    if not all(_exists(spark, typed_path(spark, folder, n)) for n in TABLE_NAMES):
+    done = completed_outputs(spark, folder).complete()
+    if not all(typed_path(spark, folder, n) in done for n in TABLE_NAMES):
         load_typed_tables(spark, folder)
     return Tables.from_names(
         {n: spark.read.schema(TYPED_SCHEMAS[n]).parquet(typed_path(spark, folder, n)) for n in TABLE_NAMES}
@@ -140,7 +177,9 @@ def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
     return _save_clean(spark, folder, "payments", cleaning.dedupe_payments(typed_tables(spark, folder).payments))
 
 
-def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
+def run_cleaning(
+    spark: SparkSession, typed: Tables, out: dict[str, str], records: CompletedOutputs
+) -> tuple[DataFrame, dict[str, int]]:
     """Clean ``typed`` tables into the paths ``out[name]``, counting what each rule changed.
 
     Each table is read once: the rows each rule changes, and the backwards
@@ -162,7 +201,8 @@ def run_cleaning(spark: SparkSession, typed: Tables, out: dict[str, str]) -> tup
             metrics.append(F.count_if(quality.is_backwards()).alias("_backwards"))
         return flags, _write_observed(df, out[name], *metrics, drop=flags)
 
-    written = dict(zip(CLEANED, _concurrently(spark, [lambda n=n: write(n) for n in CLEANED])))
+    writes = {out[n]: (lambda n=n: write(n)) for n in CLEANED}
+    written = dict(zip(CLEANED, records.write_group("clean", writes, force=True)))
     steps = {int(c.rsplit("_", 1)[1]): got[c] for flags, got in written.values() for c in flags}
     steps[8] = typed.payments.count() - written["payments"][1]["_rows"]
     anomalies = {"before": int(before.get["n"] or 0), "after": written["delivery_orders"][1]["_backwards"]}
@@ -182,13 +222,15 @@ def clean_delivery_data(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw tables in rule order, store the five cleaned tables and
     report how many rows each rule changed (rows deleted for payments)."""
     typed = stored_typed_tables(spark, folder)
-    report, _ = run_cleaning(spark, typed, {n: clean_path(spark, folder, n) for n in CLEANED})
+    out = {n: clean_path(spark, folder, n) for n in CLEANED}
+    report, _ = run_cleaning(spark, typed, out, completed_outputs(spark, folder))
     return report
 
 
 def stored_clean_tables(spark: SparkSession, folder: str) -> Tables:
     """Cleaned tables from the store, cleaning first if any is missing."""
-    if not all(_exists(spark, clean_path(spark, folder, n)) for n in CLEANED):
+    done = completed_outputs(spark, folder).complete()
+    if not all(clean_path(spark, folder, n) in done for n in CLEANED):
         clean_delivery_data(spark, folder)
     typed = stored_typed_tables(spark, folder).by_name()
     frames = {n: spark.read.schema(TYPED_SCHEMAS[n]).parquet(clean_path(spark, folder, n)) for n in CLEANED}
@@ -272,31 +314,31 @@ def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Load, audit, clean, build customer features and store every report.
 
     Each stage stores its tables; a rerun after a stop reuses every table that
-    was completely written (its ``_SUCCESS`` marker is present) and computes
-    only what is missing.  Returns one row per stored output: its stage, name
+    was completely written (see ``CompletedOutputs``) and computes only what
+    is missing.  Returns one row per stored output: its stage, name
     and row count.
     """
     root = scoped_store(spark, folder)
+    records = completed_outputs(spark, folder)
     typed = stored_typed_tables(spark, folder)
     outputs: list[tuple[str, str, str]] = []
     audit = f"{root}/audit/audit_constraints"
-    if not _exists(spark, audit):
-        quality.audit_constraints(typed).write.mode("overwrite").parquet(audit)
+    records.write_group("audit", {audit: lambda: quality.audit_constraints(typed).write.mode("overwrite").parquet(audit)})
     outputs.append(("audit", "audit_constraints", audit))
     clean = stored_clean_tables(spark, folder)
-    if not _exists(spark, behaviour_path(spark, folder)):
-        features.customer_features(clean.customers, clean.orders).write.mode("overwrite").parquet(
-            behaviour_path(spark, folder)
-        )
-    behaviour = spark.read.parquet(behaviour_path(spark, folder))
-    outputs.append(("features", "customer_behaviour", behaviour_path(spark, folder)))
-    pending = []
+    bpath = behaviour_path(spark, folder)
+    records.write_group(
+        "features",
+        {bpath: lambda: features.customer_features(clean.customers, clean.orders).write.mode("overwrite").parquet(bpath)},
+    )
+    behaviour = spark.read.parquet(bpath)
+    outputs.append(("features", "customer_behaviour", bpath))
+    writes = {}
     for name, df in _reports_over(clean, behaviour).items():
         path = f"{root}/reports/{name}"
-        if not _exists(spark, path):
-            pending.append((df, path))
+        writes[path] = lambda d=df, p=path: d.write.mode("overwrite").parquet(p)
         outputs.append(("report", name, path))
-    _concurrently(spark, [lambda d=df, p=path: d.write.mode("overwrite").parquet(p) for df, path in pending])
+    records.write_group("reports", writes)
     for n in TABLE_NAMES:
         outputs.append(("typed", n, typed_path(spark, folder, n)))
     for n in CLEANED:
