@@ -22,6 +22,7 @@ from tiffin.functions import DATA_ERROR, is_cancelled, mean_half_up
 from tiffin.functions.sql import mean_sql as mean_half_up_sql
 from tiffin.sources.tables import Tables
 
+# Fill-in values the cleaning job writes for missing feedback, city and gender.
 NO_FEEDBACK = "No text feedback provided"
 UNKNOWN_CITY = "Unknown"
 OTHER_GENDER = "Other"
