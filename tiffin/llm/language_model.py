@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.keys import bucket_starts, planes, unplanes
 from tiffin.llm.storage import stored
 from tiffin.llm.words import mix, text_bytes, words
 
@@ -38,16 +39,6 @@ _PROFILES = (
 )
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """Bytes of integers, place by place: sorted keys and small counts then compress well."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
-
-
-def _unplanes(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
-
-
 class _Chunk:
     """The tokens of a chunk's documents: their words, each followed by an end."""
 
@@ -72,12 +63,6 @@ class _Chunk:
         self.pairs, self.pair = np.unique(pairs, return_inverse=True)
 
 
-def _bucket_starts(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where in sorted keys each of equal ranges of the key space begins."""
-    edges = [(i << 64) // buckets for i in range(1, buckets)]
-    return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]])
-
-
 def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
     """What each document's score needs besides corpus totals and weights, and summaries that hold these.
 
@@ -95,17 +80,17 @@ def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
         own = rows.column("learns").to_numpy().astype(np.float64)[chunk.text]
         for pairs, keys, ids in ((False, chunk.words, chunk.word), (True, chunk.pairs, chunk.pair)):
             counts = np.bincount(ids, own, len(keys)).astype(np.uint32)
-            starts = _bucket_starts(keys, buckets)
+            starts = bucket_starts(keys, buckets)
             for bucket in np.flatnonzero(np.diff(starts)):
                 part = slice(starts[bucket], starts[bucket + 1])
-                out.append((int(bucket), pairs, key[0].as_py(), _planes(keys[part]), _planes(counts[part])))
+                out.append((int(bucket), pairs, key[0].as_py(), planes(keys[part]), planes(counts[part])))
         types = [pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.binary()]
         columns = list(zip(*out, strict=True)) or [[]] * 5
         return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["bucket", "pairs", "chunk", "keys", "counts"])
 
     def answer(rows: pa.Table) -> pa.Table:
-        keys = [_unplanes(x, np.uint64) for x in rows.column("keys").to_pylist()]
-        counts = np.concatenate([_unplanes(x, np.uint32) for x in rows.column("counts").to_pylist()])
+        keys = [unplanes(x, np.uint64) for x in rows.column("keys").to_pylist()]
+        counts = np.concatenate([unplanes(x, np.uint32) for x in rows.column("counts").to_pylist()])
         known, ids = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(ids, counts, len(known)).astype(np.int64)
         parts = np.split(totals[ids], np.cumsum([len(x) for x in keys])[:-1])
@@ -113,14 +98,14 @@ def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
         sizes = np.zeros((2, len(keys)), np.int64)
         if not rows.column("pairs")[0].as_py():
             sizes[:, 0] = np.count_nonzero(totals), totals.sum()
-        answers = pa.array([_planes(x) for x in parts], pa.binary())
+        answers = pa.array([planes(x) for x in parts], pa.binary())
         columns = [rows.column("chunk"), rows.column("pairs"), rows.column("bucket"), answers, *map(pa.array, sizes)]
         return pa.table(columns, ["chunk", "pairs", "bucket", "counts", "vocabulary", "tokens"])
 
     def profile(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, answers = _Chunk(rows), answers.sort_by("bucket")
         word, pair = (
-            np.concatenate([_unplanes(x, np.int64) for x in answers.filter(pa.compute.equal(answers["pairs"], kind))["counts"].to_pylist()])
+            np.concatenate([unplanes(x, np.int64) for x in answers.filter(pa.compute.equal(answers["pairs"], kind))["counts"].to_pylist()])
             for kind in (False, True)
         )
         of_word, of_before, of_pair = word[chunk.word], word[chunk.before], pair[chunk.pair]

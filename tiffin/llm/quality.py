@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.words import FOLDED, Words, word_blocks
@@ -173,7 +173,17 @@ def score(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(apply, "doc_id long, score double")
 
 
-def held_out():
+def keep_good(documents: DataFrame, machine: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, all columns kept, whose text scores at least ``threshold``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in word_blocks(batches):
+            yield rows.filter(pa.array(machine.scores(features(found)) >= threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def held_out() -> Column:
     """Whether a document is kept from training: a fifth of all, by the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

@@ -228,37 +228,62 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     return every.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
+def _cut(text: np.ndarray, runs: list[int] | None) -> tuple[np.ndarray, int]:
+    """A text without the passages of the given runs, and the number of stretches taken out."""
+    if runs is None:
+        return text, 0
+    start, size = np.divmod(np.asarray(runs, np.int64), 128)
+    ends = np.bincount(start + size - 1 + PASSAGE, minlength=len(text) + 1)
+    gone = np.cumsum(np.bincount(start, minlength=len(text) + 1) - ends)[:-1] > 0
+    return text[~gone], int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
+
+
+def _with_places(documents: DataFrame) -> DataFrame:
+    places = repeated_places(documents).withColumnRenamed("doc_id", "_id")
+    return documents.join(places, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """Cut from each text every byte of a 100-byte passage that also starts earlier.
+    """What is left of each text without every byte of a 100-byte passage that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or further ahead in the same
     one; passages are judged on the input. Returns per document its bytes, removed
     bytes, removed stretches and the ``kept`` bytes. Null texts are empty. ``doc_id``
     is unique; other columns are ignored.
     """
-    places = repeated_places(documents).withColumnRenamed("doc_id", "_id")
-    texts = documents.select("doc_id", "text").join(places, F.col("doc_id") == F.col("_id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
             data, offsets = text_bytes(rows.column("text"))
-            out = []
-            for a, b, runs in zip(offsets[:-1], offsets[1:], rows.column("places").to_pylist(), strict=True):
-                text, spans = data[a:b], 0
-                if runs is not None:
-                    start, size = np.divmod(np.asarray(runs, np.int64), 128)
-                    edges = np.bincount(start, minlength=len(text) + 1) - np.bincount(start + size - 1 + PASSAGE, minlength=len(text) + 1)
-                    gone = np.cumsum(edges)[:-1] > 0
-                    spans = int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
-                    text = text[~gone]
-                out.append((b - a, b - a - len(text), spans, text.tobytes()))
-            columns = list(zip(*out, strict=True)) or [[]] * 4
+            runs = rows.column("places").to_pylist()
+            kept = [_cut(data[a:b], x) for a, b, x in zip(offsets[:-1], offsets[1:], runs, strict=True)]
+            size = np.diff(offsets)
+            columns = size, size - np.array([len(x) for x, _ in kept], np.int64), np.array([n for _, n in kept], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").cast(pa.int64()), *(pa.array(x, pa.int64()) for x in columns[:3]), pa.array(columns[3], pa.binary())],
+                [rows.column("doc_id").cast(pa.int64()), *map(pa.array, columns), pa.array([x.tobytes() for x, _ in kept], pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return texts.mapInArrow(cut, SPANS)
+    return _with_places(documents.select("doc_id", "text")).mapInArrow(cut, SPANS)
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """The documents, all columns kept, with such passages cut from ``text``.
+
+    A character of which a cut leaves only some bytes goes as well.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_blocks(batches):
+            texts = [
+                text if runs is None else _cut(np.frombuffer(text.encode(), np.uint8), runs)[0].tobytes().decode(errors="ignore")
+                for text, runs in zip(rows.column("text").to_pylist(), rows.column("places").to_pylist(), strict=True)
+            ]
+            names = rows.schema.names[:-1]
+            columns = [pa.array(texts, pa.string()) if x == "text" else rows.column(x) for x in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return _with_places(documents).mapInArrow(cut, documents.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
