@@ -105,7 +105,7 @@ class SuffixAutomaton:
 def _automaton(items: list[tuple[str, str]], window: int) -> tuple[np.ndarray, SuffixAutomaton]:
     found = words(*text_bytes([x.encode() for _, x in items]), ALPHANUMERIC)
     vocabulary, ids = np.unique(found.hashes, return_inverse=True)
-    parts = np.split(ids, found.first[1:-1])
+    parts = np.split(ids, found.first[1:-1]) if items else []
     return vocabulary, SuffixAutomaton(((k, x.tolist()) for (k, _), x in zip(items, parts, strict=True)), window)
 
 
@@ -202,15 +202,15 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = W
     """
     found = benchmark_matches(documents, benchmark, window).where(F.size("spans") > 0)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start) / F.col("n_words")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), covered.alias("_covered"))
-    joined = documents.join(found, documents.doc_id == found._id, "left")
-    kept = joined.where(F.coalesce(F.col("_covered"), F.lit(0.0)) <= most)
-    return kept.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.expr(_CUT))).select(documents.columns)
+    found = found.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"), covered.alias("__covered"))
+    joined = documents.join(found, documents.doc_id == found.__id, "left")
+    kept = joined.where(F.coalesce(F.col("__covered"), F.lit(0.0)) <= most)
+    return kept.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.expr(_CUT))).select(documents.columns)
 
 
 #: The text before, between and after the spans; byte positions, so the cuts are made on UTF-8.
 _CUT = """
-decode(aggregate(_spans, named_struct('text', cast('' AS binary), 'at', 0L), (done, x) -> named_struct(
+decode(aggregate(__spans, named_struct('text', cast('' AS binary), 'at', 0L), (done, x) -> named_struct(
   'text', concat(done.text, substring(cast(text AS binary), cast(done.at + 1 AS int), cast(x.first - done.at AS int)),
     cast('\\n' AS binary)), 'at', x.last),
   done -> concat(done.text, substring(cast(text AS binary), cast(done.at + 1 AS int)))), 'UTF-8')

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.keys import bucket_starts, planes, unplanes
 from tiffin.llm.storage import stored
-from tiffin.llm.words import Words, grams, mix, text_bytes, word_blocks, words
+from tiffin.llm.words import Words, grams, mix, word_blocks
 
 SHINGLE = 4
 PERCENT = 85
@@ -35,7 +35,7 @@ ENTRY_COST = 16
 _SETS = "doc_id long, n_shingles long, digest long, check long"
 _ASKED = "bucket int, chunk int, keys binary, counts binary"
 _ANSWERS = "chunk int, bucket int, counts binary"
-_SIGNATURES = "doc_id long, n long, own long, small boolean, keys array<long>, places array<int>, shared binary"
+_SIGNATURES = "doc_id long, n long, own long, small boolean, keys array<long>, places array<int>, parity array<long>, shared binary"
 _LINKS = "a long, b long"
 
 
@@ -76,13 +76,13 @@ def shingle_sets(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 def _chunk_sets(rows: pa.Table, others: pa.Table, size: int) -> tuple[list[int], list[np.ndarray]]:
     """Sets of a chunk's documents by ascending id, without the ``others``, which repeat an earlier set."""
-    rows = rows.sort_by("doc_id").combine_chunks()
-    if not len(rows):
-        return [], []
-    left_out = set(others.column("doc_id").to_pylist())
-    sets = _sets(words(*text_bytes(rows.column("text").chunk(0))), size)
-    kept = [(i, x) for i, x in zip(rows.column("doc_id").to_pylist(), sets, strict=True) if len(x) and i not in left_out]
-    return [i for i, _ in kept], [x for _, x in kept]
+    left_out, ids, sets = set(others.column("doc_id").to_pylist()), [], []
+    for part, found in word_blocks(rows.sort_by("doc_id").to_batches()):
+        for doc_id, shingles in zip(part.column("doc_id").to_pylist(), _sets(found, size), strict=True):
+            if len(shingles) and doc_id not in left_out:
+                ids.append(doc_id)
+                sets.append(shingles)
+    return ids, sets
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
@@ -130,9 +130,9 @@ def signatures(documents: DataFrame, copies: DataFrame, size: int = SHINGLE, per
             for doc_id, shingles in zip(ids, sets, strict=True):
                 held_by = counts[np.searchsorted(keys, _short(shingles))]
                 found += _signature(doc_id, shingles, held_by, most_small, percent)
-        columns = list(zip(*found, strict=True)) or [[]] * 7
-        types = [*[pa.int64()] * 3, pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        names = ["doc_id", "n", "own", "small", "keys", "places", "shared"]
+        columns = list(zip(*found, strict=True)) or [[]] * 8
+        types = [*[pa.int64()] * 3, pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+        names = ["doc_id", "n", "own", "small", "keys", "places", "parity", "shared"]
         return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names)
 
     asked = dealt.groupBy("chunk").cogroup(out.groupBy("chunk")).applyInArrow(ask, _ASKED)
@@ -153,10 +153,20 @@ def _signature(doc_id: int, shingles: np.ndarray, held_by: np.ndarray, most_smal
             for dropped in combinations(range(len(shared)), left_out):
                 keys.append(int(mix(np.delete(shared, dropped)).sum().view(np.int64)))
                 sizes.append(len(shared) - left_out)
-        yield doc_id, n, own, True, keys, sizes, None
+        yield doc_id, n, own, True, keys, sizes, None, None
     if 100 * n >= percent * most_small:
         order = np.argsort(held_by, kind="stable")[own : spare + 1]
-        yield doc_id, n, own, False, shingles[order].view(np.int64).tolist(), list(range(own, spare + 1)), shared.tobytes()
+        rare, places = shingles[order].view(np.int64).tolist(), list(range(own, spare + 1))
+        yield doc_id, n, own, False, rare, places, _parity(shared), shared.tobytes()
+
+
+def _parity(shingles: np.ndarray) -> list[int]:
+    """For each of 512 parts of the hash space, whether it holds an odd number of shingles, as bits.
+
+    Two sets differ by at least as many shingles as bits.
+    """
+    counts = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits(counts & 1).view(np.int64).tolist()
 
 
 def _similar(overlap: str, a: str, b: str, percent: int) -> str:
@@ -171,8 +181,15 @@ def _links_of_small(signed: DataFrame, percent: int) -> DataFrame:
     return linked.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct()
 
 
-#: The most shingles that two sets can share, given where in each the common one stands in order of rarity.
-_MOST_SHARED = "least(place, other.place) + 1 + least(n - place, other.n - other.place) - 1"
+#: The most shingles that two sets can share, given where in each the common one stands in order of rarity, and
+#: how many each has to itself.
+_MOST_SHARED = (
+    "least(least(place, other.place) + least(n - place, other.n - other.place), n - own, other.n - other.own)"
+)
+#: The fewest shingles in which they differ.
+_LEAST_APART = (
+    "own + other.own + aggregate(zip_with(parity, other.parity, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+)
 
 
 def _compared(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -192,11 +209,12 @@ def _compared(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_of_large(signed: DataFrame, percent: int) -> DataFrame:
-    entries = signed.where("NOT small").select("doc_id", "n", "own", F.explode(F.arrays_zip("keys", "places")).alias("e"))
-    entries = entries.select("doc_id", "n", "own", F.col("e.keys").alias("key"), F.col("e.places").alias("place"))
+    entries = signed.where("NOT small").select("doc_id", "n", "own", "parity", F.explode(F.arrays_zip("keys", "places")).alias("e"))
+    entries = entries.select("doc_id", "n", "own", "parity", F.col("e.keys").alias("key"), F.col("e.places").alias("place"))
     could = _similar(_MOST_SHARED, "n", "other.n", percent)
+    could += f" AND {100 + percent} * ({_LEAST_APART}) <= {100 - percent} * (n + other.n)"
     # The document with the smallest share of shingles of its own is nearest to the others.
-    typical = F.struct((F.col("own") / F.col("n")).alias("rank"), "doc_id", "n", "place")
+    typical = F.struct((F.col("own") / F.col("n")).alias("rank"), "doc_id", "n", "own", "place", "parity")
     hubs = entries.groupBy("key").agg(F.min(typical).alias("other"), F.count("*").alias("entries")).where("entries > 1")
     pairs = entries.join(hubs, "key").where("doc_id <> other.doc_id").where(could)
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
@@ -204,12 +222,12 @@ def _links_of_large(signed: DataFrame, percent: int) -> DataFrame:
 
     label = first.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
     labelled = entries.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    labelled = stored(labelled.select("key", "doc_id", "n", "place", "label"), "entries")
+    labelled = stored(labelled.select("key", "doc_id", "n", "own", "place", "parity", "label"), "entries")
     main = labelled.groupBy("key", "label").count().groupBy("key").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels")
     )
     apart = labelled.join(main.where("labels > 1"), "key").where("label <> main")
-    other = labelled.select("key", F.struct("doc_id", "n", "place", "label").alias("other"))
+    other = labelled.select("key", F.struct("doc_id", "n", "own", "place", "parity", "label").alias("other"))
     pairs = apart.join(other, "key").where("label <> other.label").where(could)
     pairs = pairs.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
     return first.unionAll(_compared(pairs.distinct(), signed, percent))

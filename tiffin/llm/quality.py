@@ -133,13 +133,11 @@ def take(x: Features, rows: np.ndarray) -> Features:
     return Features(x.ids[at], x.values[at], first)
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
-    """Learn from (text, quality) rows, or from a random sample of about ``sample`` of them.
+def train(labelled: DataFrame) -> FactorisationMachine:
+    """Learn from (text, quality) rows with labels 0 and 1; without any row, every score is near 0.5.
 
-    Rows whose label isn't 0 or 1 are passed over; without any, every score is 0.5.
+    Their features meet on one machine, so their number has to be bounded.
     """
-    labelled = labelled.where(F.col("quality").isin(0, 1)).select("text", F.col("quality").cast("int").alias("quality"))
-    share = min(1.0, sample / max(1, labelled.count()))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in word_blocks(batches):
@@ -150,8 +148,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
                 names=["quality", "ids", "values"],
             )
 
-    drawn = labelled.where(F.rand(7) < share) if share < 1 else labelled
-    rows = drawn.mapInArrow(prepare, "quality int, ids binary, values binary").toArrow()
+    rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).mapInArrow(prepare, "quality int, ids binary, values binary").toArrow()
     machine = FactorisationMachine()
     if len(rows):
         ids = [np.frombuffer(x, np.int32) for x in rows["ids"].to_pylist()]
@@ -188,10 +185,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def trained_on(documents: DataFrame, labels: DataFrame) -> FactorisationMachine:
-    """A machine trained on the labelled documents that aren't held out."""
-    known = labels.where(~held_out()).select("doc_id", "quality")
-    return train(documents.select("doc_id", "text").join(known, "doc_id"))
+def trained_on(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
+    """A machine trained on labelled documents that aren't held out, or on about ``sample`` of them.
+
+    The sample is drawn from the labels by a hash of their ids. It is small enough
+    to be broadcast, so no text is shuffled. Labels other than 0 and 1 are passed over.
+    """
+    known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    share = min(1.0, sample / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return train(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

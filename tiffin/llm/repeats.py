@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.storage import stored
-from tiffin.llm.words import BYTE_VALUES, _power, mix, row_blocks, text_bytes
+from tiffin.llm.words import BYTE_VALUES, mix, powers, row_blocks, text_bytes
 
 PASSAGE = 100
 ANCHOR = 32
@@ -39,10 +39,10 @@ class _Hashes:
     def __init__(self, data: np.ndarray):
         self.data = data
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _power(False, len(data)), out=self.sums[1:])
+        np.cumsum(BYTE_VALUES[data] * powers(False, len(data)), out=self.sums[1:])
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return mix((self.sums[stop] - self.sums[start]) * _power(True, len(self.data) + 1)[start])
+        return mix((self.sums[stop] - self.sums[start]) * powers(True, len(self.data) + 1)[start])
 
     def leading(self, start: np.ndarray) -> np.ndarray:
         """The eight bytes from each start, as numbers that sort like the bytes."""
@@ -239,8 +239,8 @@ def _cut(text: np.ndarray, runs: list[int] | None) -> tuple[np.ndarray, int]:
 
 
 def _with_places(documents: DataFrame) -> DataFrame:
-    places = repeated_places(documents).withColumnRenamed("doc_id", "_id")
-    return documents.join(places, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    places = repeated_places(documents).select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
+    return documents.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -255,7 +255,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
             data, offsets = text_bytes(rows.column("text"))
-            runs = rows.column("places").to_pylist()
+            runs = rows.column("__places").to_pylist()
             kept = [_cut(data[a:b], x) for a, b, x in zip(offsets[:-1], offsets[1:], runs, strict=True)]
             size = np.diff(offsets)
             columns = size, size - np.array([len(x) for x, _ in kept], np.int64), np.array([n for _, n in kept], np.int64)
@@ -277,7 +277,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         for rows in row_blocks(batches):
             texts = [
                 text if runs is None else _cut(np.frombuffer(text.encode(), np.uint8), runs)[0].tobytes().decode(errors="ignore")
-                for text, runs in zip(rows.column("text").to_pylist(), rows.column("places").to_pylist(), strict=True)
+                for text, runs in zip(rows.column("text").to_pylist(), rows.column("__places").to_pylist(), strict=True)
             ]
             names = rows.schema.names[:-1]
             columns = [pa.array(texts, pa.string()) if x == "text" else rows.column(x) for x in names]

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,17 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 
 
-@cache
-def powers(inverse: bool, size: int) -> np.ndarray:
-    """Powers of the hash's odd base, or of its inverse modulo 2 ** 64."""
-    base = pow(_ODD, -1, 1 << 64) if inverse else _ODD
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_powers: dict[bool, np.ndarray] = {}
 
 
-def _power(inverse: bool, size: int) -> np.ndarray:
-    return powers(inverse, 1 << max(16, int(size).bit_length()))[:size]
+def powers(inverse: bool, size: int) -> np.ndarray:
+    """The first powers of the hash's odd base, or of its inverse modulo 2 ** 64."""
+    if len(_powers.get(inverse, ())) < size:
+        base = pow(_ODD, -1, 1 << 64) if inverse else _ODD
+        out = np.full(1 << int(size).bit_length(), base, np.uint64)
+        out[0] = 1
+        _powers[inverse] = np.multiply.accumulate(out)
+    return _powers[inverse][:size]
 
 
 def _folded() -> np.ndarray:
@@ -96,8 +94,8 @@ def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED) -
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[FOLDED][data] * _power(False, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(True, len(data) + 1)[starts])
+    np.cumsum(BYTE_VALUES[FOLDED][data] * powers(False, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(True, len(data) + 1)[starts])
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
