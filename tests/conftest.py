@@ -7,14 +7,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-# Folder holding the sample tables (sf0.001, sf0.01, sf0.1 and odd); no default.
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="tiffin-test-")

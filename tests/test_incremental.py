@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data
+from samples import data
 from tiffin.operators.cleaning import clean_customers, clean_orders
 from tiffin.operators.current import latest_state
 from tiffin.operators.features import customer_features

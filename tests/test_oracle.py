@@ -3,7 +3,7 @@ on a regular sample and on the sample with nulls, repeats and repeated keys."""
 
 import pytest
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from conftest import data
+from samples import data
 
 from tiffin.plans.catalog import jobs, oracle_sql
 

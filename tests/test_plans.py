@@ -3,7 +3,7 @@ the columns a report needs."""
 
 import pytest
 
-from conftest import data
+from samples import data
 from tiffin.plans import reports
 from tiffin.plans.catalog import jobs
 

@@ -189,7 +189,7 @@ def test_ratio_half_up_matches_exact_decimal(spark):
 
 
 def test_segments_add_up(spark, scratch):
-    from conftest import data
+    from samples import data
 
     from tiffin.plans.inputs import typed_tables
 
@@ -199,7 +199,7 @@ def test_segments_add_up(spark, scratch):
 
 
 def test_repartitioning_changes_nothing(spark):
-    from conftest import data
+    from samples import data
 
     from tiffin.plans.inputs import cleaned_tables
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import data
+from samples import data
 from tiffin.plans import stages
 from tiffin.sources.tables import STORE_CONF
 

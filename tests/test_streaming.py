@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import data
+from samples import data
 from tiffin.operators.cleaning import clean_customers, clean_orders, dedupe_payments
 from tiffin.operators.delays import city_delays
 from tiffin.plans.inputs import typed_tables
