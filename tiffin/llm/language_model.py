@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.keys import bucket_starts, planes, unplanes
 from tiffin.llm.storage import stored
-from tiffin.llm.words import mix, text_bytes, words
+from tiffin.llm.words import mix, word_blocks
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -43,16 +43,14 @@ class _Chunk:
     """The tokens of a chunk's documents: their words, each followed by an end."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.combine_chunks()
-        texts = rows.column("text").chunk(0) if len(rows) else pa.array([], pa.string())
-        found = words(*text_bytes(texts))
-        counts = found.counts + 1
+        found = [x for _, x in word_blocks(rows.select(["text"]).to_batches())]
+        counts = np.concatenate([np.empty(0, np.int64), *(x.counts for x in found)]) + 1
         self.text = np.repeat(np.arange(len(counts)), counts)
         ends = np.cumsum(counts)
         tokens = np.full(len(self.text), _END)
         inner = np.ones(len(tokens), bool)
         inner[ends - 1] = False
-        tokens[inner] = found.hashes
+        tokens[inner] = np.concatenate([np.empty(0, np.uint64), *(x.hashes for x in found)])
         before = np.concatenate([[_END], tokens[:-1]])
         before[ends - counts] = _END
         self.counts = counts
@@ -70,7 +68,7 @@ def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
     are held against the counts of all others to learn the weights from.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(4 * buckets)).cast("int")
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(2 * buckets)).cast("int")
     dealt = documents.select(
         chunk.alias("chunk"), "doc_id", "text", learns.alias("learns"), (learns & weighs).alias("weighs")
     )
