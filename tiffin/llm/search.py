@@ -71,8 +71,9 @@ def _packed(vectors: DataFrame, width: int, columns: list[str]) -> DataFrame:
 def _partial_scores(queries: DataFrame, vectors: DataFrame, width: int, best: int, slices: int) -> DataFrame:
     """Partial scores per query and slice: the ``best`` of each block, or all that reach the query's ``share``."""
     columns = ["share"] if "share" in queries.columns else []
-    asked = _packed(queries, width, columns).select(F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"))
     spread = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Few partitions of queries, since each meets every partition of vectors.
+    asked = _packed(queries.coalesce(max(1, spread // 16)), width, columns).select(F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"))
     held = _packed(vectors, width, []).select("ids", "parts")
     # Every block of vectors meets every block of queries: the search itself, thousands of scores per row.
     met = held.repartition(spread).join(asked, how="cross")
