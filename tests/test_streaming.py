@@ -59,3 +59,21 @@ def test_payment_stream_keeps_lowest_id_whatever_the_arrival(spark, scratch):
     got = running.running_payment_dedupe(stream, ckpt, os.path.join(scratch, "pay_log"), os.path.join(scratch, "pay_out"))
     expected = dedupe_payments(typed_tables(spark, folder).payments, keep_first=True)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_streams_read_tables_of_part_files(spark, scratch):
+    """A table stored as a folder of parts gives the same running result as one stored as a file."""
+    import os
+    import shutil
+
+    from tiffin.plans import streams
+
+    one, parts = data("sf0.001"), os.path.join(scratch, "parts")
+    os.makedirs(parts)
+    shutil.copy(f"{one}/customers.parquet", parts)
+    for table in ("delivery_orders", "payments"):
+        spark.read.parquet(f"{one}/{table}.parquet").repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    for job in (streams.stream_city_delays, streams.stream_cancellations_by_hour, streams.stream_monthly_revenue):
+        rows = [sorted(map(str, job(spark, folder).collect())) for folder in (one, parts)]
+        assert rows[0] and rows[0] == rows[1]
+    assert streams.stream_dedupe_payments(spark, one).count() == streams.stream_dedupe_payments(spark, parts).count()

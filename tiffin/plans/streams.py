@@ -22,26 +22,31 @@ def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     return f"{root}/_checkpoint", f"{root}/result"
 
 
+def _table(folder: str, name: str) -> str:
+    """A path that the stream reader takes for a table of one file as well as for a folder of part files."""
+    return f"{folder}/{name}{{.parquet}}"
+
+
 def stream_city_delays(spark: SparkSession, folder: str) -> DataFrame:
     ckpt, out = _paths(spark, folder, "city_delays")
-    orders = running.file_stream(spark, folder, ORDERS, glob=f"{ORDERS}.parquet")
+    orders = running.file_stream(spark, _table(folder, ORDERS), ORDERS)
     customers = clean_customers(typed_tables(spark, folder).customers)
     return running.running_city_delays(orders, customers, ckpt, out)
 
 
 def stream_cancellations_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     ckpt, out = _paths(spark, folder, "cancellations_by_hour")
-    orders = running.file_stream(spark, folder, ORDERS, glob=f"{ORDERS}.parquet")
+    orders = running.file_stream(spark, _table(folder, ORDERS), ORDERS)
     return running.running_cancellations_by_hour(orders, ckpt, out)
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     ckpt, out = _paths(spark, folder, "monthly_revenue")
-    orders = running.file_stream(spark, folder, ORDERS, glob=f"{ORDERS}.parquet")
+    orders = running.file_stream(spark, _table(folder, ORDERS), ORDERS)
     return running.running_monthly_revenue(orders, ckpt, out)
 
 
 def stream_dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
     ckpt, out = _paths(spark, folder, "dedupe_payments")
-    payments = running.file_stream(spark, folder, PAYMENTS, glob=f"{PAYMENTS}.parquet")
+    payments = running.file_stream(spark, _table(folder, PAYMENTS), PAYMENTS)
     return running.running_payment_dedupe(payments, ckpt, out.rsplit("/", 1)[0] + "/log", out)
