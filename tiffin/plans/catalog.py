@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.operators import (
     cancellations,
     cleaning,
+    cohorts,
     current,
     delays,
     feedback,
     features,
+    order_facts,
     partners,
     quality,
+    reconciliation,
     retention,
     revenue,
     scorecards,
+    supply,
 )
 from tiffin.plans import reports, stages, streams
 from tiffin.sources import tables
@@ -39,6 +43,8 @@ STAGE_JOBS = (
     "dedupe_payments",
     "clean_delivery_data",
     "build_customer_behaviour",
+    "build_order_facts",
+    "service_recovery_credits",
     "run_all_reports",
 )
 STREAM_JOBS = ("stream_city_delays", "stream_cancellations_by_hour", "stream_monthly_revenue", "stream_dedupe_payments")
@@ -124,6 +130,14 @@ def oracle_sql() -> dict[str, str]:
         "monthly_kpis": scorecards.MONTHLY_KPIS_SQL,
         "partner_scorecard": scorecards.PARTNER_SCORECARD_SQL,
         "restaurant_scorecard": scorecards.RESTAURANT_SCORECARD_SQL,
+        "customer_retention_cohorts": cohorts.CUSTOMER_RETENTION_COHORTS_SQL,
+        "repeat_within_30_days": cohorts.REPEAT_WITHIN_30_DAYS_SQL,
+        "courier_hourly_load": supply.COURIER_HOURLY_LOAD_SQL,
+        "city_cuisine_mix": supply.CITY_CUISINE_MIX_SQL,
+        "restaurant_rating_gap": supply.RESTAURANT_RATING_GAP_SQL,
+        "reconcile_payments": reconciliation.RECONCILE_PAYMENTS_SQL,
+        "service_recovery_credits": reconciliation.SERVICE_RECOVERY_CREDITS_SQL,
+        "build_order_facts": order_facts.BUILD_ORDER_FACTS_SQL,
         "stream_city_delays": delays.CITY_DELAYS_SQL,
         "stream_cancellations_by_hour": running.STREAM_CANCELLATIONS_BY_HOUR_SQL,
         "stream_monthly_revenue": running.STREAM_MONTHLY_REVENUE_SQL,

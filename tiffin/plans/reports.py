@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.operators import (
     cancellations,
     cleaning,
+    cohorts,
     delays,
+    delivery_promise,
     feedback,
     features,
     partners,
     quality,
     reach,
+    reconciliation,
     retention,
     revenue,
     scorecards,
+    supply,
 )
 from tiffin.plans.inputs import cleaned_tables, raw_tables, typed_tables
 from tiffin.sources.schemas import TABLE_NAMES
@@ -323,6 +327,36 @@ def approx_active_customers_monthly(spark: SparkSession, folder: str) -> DataFra
     return reach.approx_active_customers_monthly(cleaned_tables(spark, folder).orders)
 
 
+# --- planning and money ------------------------------------------------------
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.customer_retention_cohorts(cleaned_tables(spark, folder).orders)
+
+
+def repeat_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.repeat_customers(typed_tables(spark, folder).orders, days=30)
+
+
+def courier_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = cleaned_tables(spark, folder)
+    return supply.courier_hourly_load(t.orders, t.partners)
+
+
+def city_cuisine_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = cleaned_tables(spark, folder)
+    return supply.city_cuisine_mix(t.orders, t.customers, t.restaurants)
+
+
+def restaurant_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = cleaned_tables(spark, folder)
+    return supply.restaurant_rating_gap(t.restaurants, t.orders, t.ratings)
+
+
+def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = typed_tables(spark, folder)
+    return reconciliation.reconcile_payments(t.orders, t.payments)
+
+
 # --- models ----------------------------------------------------------------------------
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,3 +364,8 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 
     t = cleaned_tables(spark, folder)
     return churn_model.churn_propensity(t.customers, t.orders, t.ratings)
+
+
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = cleaned_tables(spark, folder)
+    return delivery_promise.predict_delivery_minutes(t.orders, t.partners)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from tiffin.operators import cleaning, features, quality
+from tiffin.operators import cleaning, features, order_facts, quality, reconciliation
 from tiffin.operators.cleaning import CLEANING_STEPS, tracked_cleaning
-from tiffin.plans.inputs import typed_tables
+from tiffin.plans.inputs import cleaned_tables, typed_tables
 from tiffin.sources.schemas import TABLE_NAMES, TYPED_SCHEMAS
 from tiffin.sources.tables import (
     Tables,
@@ -249,6 +249,26 @@ def build_customer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(df, behaviour_path(spark, folder))
 
 
+def build_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide order table from cleaned tables and store it as ``order_facts``."""
+    t = cleaned_tables(spark, folder)
+    df = order_facts.order_facts(t.orders, t.customers, t.restaurants, t.partners, t.ratings)
+    return save_table(df, f"{scoped_store(spark, folder)}/order_facts")
+
+
+def service_recovery_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Add newly earned credits to the stored ones and return them all.
+
+    A delivery already credited is left as it stands, so a rerun, also one after
+    a stop, credits nothing twice.
+    """
+    t = cleaned_tables(spark, folder)
+    earned = reconciliation.creditable_deliveries(t.orders, t.ratings)
+    path = f"{scoped_store(spark, folder)}/service_recovery_credits"
+    earned.limit(0).write.mode("append").parquet(path)
+    credited = spark.read.schema(earned.schema).parquet(path).select("order_id", "customer_id")
+    earned.join(credited, ["order_id", "customer_id"], "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(earned.schema).parquet(path)
 
 
 def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, DataFrame]:
