@@ -3,6 +3,7 @@ outputs left incomplete by a stop are written again."""
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -53,3 +54,23 @@ def test_run_stores_everything_and_reruns_only_what_is_missing(spark, own_store)
     third = {(r.stage, r.output): (r.stage, r.rows, r.path) for r in stages.run_all_reports(spark, folder).collect()}
     assert third == first
     assert part_times(kept) == stamp
+
+
+def test_results_follow_a_changed_input(spark, own_store, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(data("sf0.001"), folder)
+    orders = os.path.join(folder, "delivery_orders.parquet")
+    before = {r.output: r.rows for r in stages.run_all_reports(spark, folder).collect()}
+    few = spark.createDataFrame(spark.read.parquet(orders).limit(10).collect(), spark.read.parquet(orders).schema)
+    few.write.parquet(str(tmp_path / "few"))
+    part = glob.glob(str(tmp_path / "few" / "part-*"))
+    os.remove(orders)
+    os.mkdir(orders)
+    for f in part:
+        shutil.copy(f, orders)
+    after = {r.output: r.rows for r in stages.run_all_reports(spark, folder).collect()}
+    assert before["delivery_orders"] > 10 == after["delivery_orders"]
+    changed = {r.step: r.rows_changed for r in stages.clean_delivery_data(spark, folder).collect()}
+    assert changed[1] + changed[2] <= 20
+    anomalies = {r.stage: r.anomalies for r in spark.read.parquet(stages.anomalies_path(spark, folder)).collect()}
+    assert anomalies["before"] <= 10 and anomalies["after"] == 0

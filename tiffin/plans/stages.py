@@ -10,6 +10,7 @@ by aggregate jobs that read only the columns the counts need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,9 +25,12 @@ from tiffin.sources.tables import (
     Tables,
     conform_types,
     failed_conversions,
+    input_state,
+    read_csv,
     read_table,
     save_table,
     scoped_store,
+    typed_from_text,
 )
 
 # Session setting: how many report writes run_all_reports submits at once.
@@ -45,23 +49,36 @@ class CompletedOutputs:
     once every write has committed, as complete.  A stop in between leaves
     them incomplete, so the next run writes them again.  The record folder is
     created (empty) on first use, so a lookup never reads a missing path.
+
+    A record counts only for the input it was made from: once any input file
+    changes, everything derived from the older files is written again.
     """
 
-    SCHEMA = StructType([StructField("path", StringType()), StructField("complete", BooleanType())])
+    SCHEMA = StructType(
+        [
+            StructField("path", StringType()),
+            StructField("complete", BooleanType()),
+            StructField("group_name", StringType()),
+            StructField("source", StringType()),
+        ]
+    )
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, source: str):
         self.spark = spark
+        self.source = source
         self.folder = f"{store}/completed"
         spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(f"{self.folder}/start")
 
-    def complete(self) -> set[str]:
-        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*").where("complete")
+    def complete(self, group: str | None = None) -> set[str]:
+        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*")
+        rows = rows.where(F.col("complete") & (F.col("source") == self.source))
+        if group:
+            rows = rows.where(F.col("group_name") == group)
         return {r.path for r in rows.select("path").collect()}
 
     def _record(self, group: str, status: dict[str, bool]) -> None:
-        self.spark.createDataFrame(sorted(status.items()), self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.folder}/{group}"
-        )
+        rows = [(path, complete, group, self.source) for path, complete in sorted(status.items())]
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/{group}")
 
     def write_group(self, group: str, writes: dict[str, object], force: bool = False) -> list:
         """Run ``writes`` (path -> function writing it) for the paths not yet
@@ -69,19 +86,19 @@ class CompletedOutputs:
 
         Returns the functions' results for the paths written, in order.
         """
-        done = set() if force else self.complete()
-        status = {p: p in done for p in writes}
-        pending = [p for p in writes if not status[p]]
+        done = self.complete(group)
+        pending = [p for p in writes if force or p not in done]
         if not pending:
             return []
+        status = dict.fromkeys(done, True) | dict.fromkeys(pending, False)
         self._record(group, status)
         results = _concurrently(self.spark, [writes[p] for p in pending])
-        self._record(group, dict.fromkeys(writes, True))
+        self._record(group, dict.fromkeys(status, True))
         return results
 
 
 def completed_outputs(spark: SparkSession, folder: str) -> CompletedOutputs:
-    return CompletedOutputs(spark, scoped_store(spark, folder))
+    return CompletedOutputs(spark, scoped_store(spark, folder), input_state(spark, folder))
 
 
 def typed_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -142,6 +159,49 @@ def load_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def loaded_path(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{scoped_store(spark, folder)}/loaded/{name}"
+
+
+def load_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven tables from the CSV files in ``folder``, store them typed, and return control totals.
+
+    One row per column: the table's rows, and the column's nulls, empty texts,
+    values lost in conversion, and characters of text.  They are observed while
+    the table is written, so each file is read once.
+    """
+
+    def load(name: str) -> list[tuple]:
+        text = read_csv(spark, folder, name)
+        typed = typed_from_text(name)
+        lost = [f"_lost_{i}" for i in range(len(typed))]
+        df = text.select(
+            *typed,
+            *[(F.col(c).isNotNull() & t.isNull()).alias(flag) for c, t, flag in zip(text.columns, typed, lost)],
+        )
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        for i, f in enumerate(TYPED_SCHEMAS[name].fields):
+            is_text = isinstance(f.dataType, StringType)
+            metrics += [
+                F.count_if(F.col(f.name).isNull()).alias(f"null_{i}"),
+                F.count_if(F.col(f.name) == "" if is_text else F.lit(False)).alias(f"empty_{i}"),
+                F.count_if(F.col(lost[i])).alias(f"lost_{i}"),
+                F.sum(F.length(f.name) if is_text else F.lit(0)).alias(f"characters_{i}"),
+            ]
+        m = _write_observed(df, loaded_path(spark, folder, name), *metrics, drop=tuple(lost))
+        return [
+            (name, c.lower(), m["rows"], m[f"null_{i}"], m[f"empty_{i}"], m[f"lost_{i}"], m[f"characters_{i}"])
+            for i, c in enumerate(text.columns)
+        ]
+
+    loaded = _concurrently(spark, [lambda n=n: load(n) for n in TABLE_NAMES])
+    return spark.createDataFrame(
+        [row for rows in loaded for row in rows],
+        "table_name string, column_name string, rows long, null_values long, empty_values long, "
+        "failed_values long, text_characters long",
+    )
+
+
 def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
     """Typed tables from the store, loading them first if a table is missing."""
     done = completed_outputs(spark, folder).complete()
@@ -153,7 +213,10 @@ def stored_typed_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def _save_clean(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    return save_table(df, clean_path(spark, folder, name))
+    path = clean_path(spark, folder, name)
+    write = {path: lambda: df.write.mode("overwrite").parquet(path)}
+    completed_outputs(spark, folder).write_group("clean", write, force=True)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,12 +281,22 @@ def run_cleaning(
     return spark.createDataFrame(rows, schema), anomalies
 
 
+def anomalies_path(spark: SparkSession, folder: str) -> str:
+    return f"{scoped_store(spark, folder)}/clean_anomalies"
+
+
 def clean_delivery_data(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw tables in rule order, store the five cleaned tables and
-    report how many rows each rule changed (rows deleted for payments)."""
-    typed = stored_typed_tables(spark, folder)
+    report how many rows each rule changed (rows deleted for payments).
+
+    The number of orders delivered before they were placed, before and after
+    cleaning, is stored at ``anomalies_path``.
+    """
     out = {n: clean_path(spark, folder, n) for n in CLEANED}
-    report, _ = run_cleaning(spark, typed, out, completed_outputs(spark, folder))
+    report, anomalies = run_cleaning(spark, typed_tables(spark, folder), out, completed_outputs(spark, folder))
+    spark.createDataFrame(sorted(anomalies.items()), "stage string, anomalies long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(anomalies_path(spark, folder))
     return report
 
 
@@ -246,7 +319,10 @@ def build_customer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """Build the per-customer feature table from cleaned tables and store it as ``customer_behaviour``."""
     t = typed_tables(spark, folder)
     df = features.customer_features(cleaning.clean_customers(t.customers), cleaning.clean_orders(t.orders))
-    return save_table(df, behaviour_path(spark, folder))
+    path = behaviour_path(spark, folder)
+    write = {path: lambda: df.write.mode("overwrite").parquet(path)}
+    completed_outputs(spark, folder).write_group("features", write, force=True)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_order_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,62 +347,62 @@ def service_recovery_credits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(earned.schema).parquet(path)
 
 
-def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, DataFrame]:
-    """Every report over cleaned tables ``t`` and the feature table ``behaviour``."""
+def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that build every report over cleaned tables ``t`` and the feature table ``behaviour``."""
     from tiffin.operators import cancellations, delays, feedback, partners, reach, retention, revenue, scorecards
 
     o, c, r, p, pay, rat, b = t.orders, t.customers, t.restaurants, t.partners, t.payments, t.ratings, t.behavior
     return {
-        "slowest_restaurants": delays.slowest_restaurants(o, r),
-        "slowest_restaurants_by_id": delays.slowest_restaurants(o, r, by_id=True),
-        "partner_delivery_times": delays.partner_delivery_times(o, p),
-        "city_delays": delays.city_delays(o, c),
-        "monthly_delay_trend": delays.monthly_delay_trend(o),
-        "vehicle_delay_share": delays.vehicle_delay_share(o, c, p),
-        "delivery_time_quantiles": delays.delivery_time_quantiles(o, c),
-        "compare_city_delivery_times": delays.compare_city_delivery_times(o, r),
-        "restaurant_cancellations": cancellations.restaurant_cancellations(o, r),
-        "city_cancellation_rates": cancellations.city_cancellation_rates(o, c),
-        "city_delay_vs_cancellation": cancellations.city_delay_vs_cancellation(o, c),
-        "cancellations_by_weekday": cancellations.cancellations_by_weekday(o),
-        "cancellations_by_hour": cancellations.cancellations_by_hour(o),
-        "monthly_revenue_loss": cancellations.monthly_revenue_loss(o),
-        "payment_mode_cancellation": cancellations.payment_mode_cancellation(pay, o),
-        "cuisine_cancellation_rates": cancellations.cuisine_cancellation_rates(o, r),
-        "restaurant_revenue": revenue.restaurant_revenue(o, r),
-        "city_revenue_share": revenue.city_revenue_share(o, c),
-        "payment_mode_summary": revenue.payment_mode_summary(pay),
-        "monthly_revenue_trend": revenue.monthly_revenue_trend(o),
-        "weekend_revenue": revenue.weekend_revenue(o),
-        "top_restaurants_in_city": revenue.top_restaurants_in_city(o, r),
-        "cuisine_ratings": revenue.cuisine_ratings(r),
-        "cuisine_category_order_value": revenue.cuisine_category_order_value(o, r),
-        "cuisine_order_value": revenue.cuisine_order_value(o, r),
-        "top_spenders": retention.top_spenders(o, c),
-        "frequent_customers": retention.frequent_customers(o, c),
-        "inactive_customers": retention.inactive_customers(o, c),
-        "churn_signals": retention.churn_signals(o, rat, c),
-        "churn_signals_latest": retention.churn_signals_latest(o, rat, c),
-        "churn_by_last_rating": retention.churn_by_last_rating(behaviour, o, rat),
-        "customer_segments": features.customer_segments(b),
-        "spend_by_churn": features.spend_by_churn(b),
-        "fastest_partners": partners.fastest_partners(o, p),
-        "busiest_partners": partners.busiest_partners(o, p),
-        "partner_failure_rates": partners.partner_failure_rates(o, p),
-        "partner_rating_tiers": partners.partner_rating_tiers(o, p, rat),
-        "payment_mode_ratings": feedback.payment_mode_ratings(pay, rat),
-        "keyword_complaints": feedback.keyword_complaints(rat),
-        "fast_five_star_share": feedback.fast_five_star_share(o, rat),
-        "breakfast_hours": feedback.breakfast_hours(o),
-        "late_night_hours": feedback.late_night_hours(o),
-        "city_scorecard": scorecards.city_scorecard(o, c),
-        "monthly_kpis": scorecards.monthly_kpis(o),
-        "partner_scorecard": scorecards.partner_scorecard(p, o, rat),
-        "restaurant_scorecard": scorecards.restaurant_scorecard(r, o, rat),
-        "approx_restaurant_reach": reach.approx_restaurant_reach(o),
-        "approx_active_customers_monthly": reach.approx_active_customers_monthly(o),
-        "out_of_range_ratings": quality.out_of_range(r, "rating"),
-        "distinct_customer_cities": quality.distinct_values(c, "city"),
+        "slowest_restaurants": lambda: delays.slowest_restaurants(o, r),
+        "slowest_restaurants_by_id": lambda: delays.slowest_restaurants(o, r, by_id=True),
+        "partner_delivery_times": lambda: delays.partner_delivery_times(o, p),
+        "city_delays": lambda: delays.city_delays(o, c),
+        "monthly_delay_trend": lambda: delays.monthly_delay_trend(o),
+        "vehicle_delay_share": lambda: delays.vehicle_delay_share(o, c, p),
+        "delivery_time_quantiles": lambda: delays.delivery_time_quantiles(o, c),
+        "compare_city_delivery_times": lambda: delays.compare_city_delivery_times(o, r),
+        "restaurant_cancellations": lambda: cancellations.restaurant_cancellations(o, r),
+        "city_cancellation_rates": lambda: cancellations.city_cancellation_rates(o, c),
+        "city_delay_vs_cancellation": lambda: cancellations.city_delay_vs_cancellation(o, c),
+        "cancellations_by_weekday": lambda: cancellations.cancellations_by_weekday(o),
+        "cancellations_by_hour": lambda: cancellations.cancellations_by_hour(o),
+        "monthly_revenue_loss": lambda: cancellations.monthly_revenue_loss(o),
+        "payment_mode_cancellation": lambda: cancellations.payment_mode_cancellation(pay, o),
+        "cuisine_cancellation_rates": lambda: cancellations.cuisine_cancellation_rates(o, r),
+        "restaurant_revenue": lambda: revenue.restaurant_revenue(o, r),
+        "city_revenue_share": lambda: revenue.city_revenue_share(o, c),
+        "payment_mode_summary": lambda: revenue.payment_mode_summary(pay),
+        "monthly_revenue_trend": lambda: revenue.monthly_revenue_trend(o),
+        "weekend_revenue": lambda: revenue.weekend_revenue(o),
+        "top_restaurants_in_city": lambda: revenue.top_restaurants_in_city(o, r),
+        "cuisine_ratings": lambda: revenue.cuisine_ratings(r),
+        "cuisine_category_order_value": lambda: revenue.cuisine_category_order_value(o, r),
+        "cuisine_order_value": lambda: revenue.cuisine_order_value(o, r),
+        "top_spenders": lambda: retention.top_spenders(o, c),
+        "frequent_customers": lambda: retention.frequent_customers(o, c),
+        "inactive_customers": lambda: retention.inactive_customers(o, c),
+        "churn_signals": lambda: retention.churn_signals(o, rat, c),
+        "churn_signals_latest": lambda: retention.churn_signals_latest(o, rat, c),
+        "churn_by_last_rating": lambda: retention.churn_by_last_rating(behaviour, o, rat),
+        "customer_segments": lambda: features.customer_segments(b),
+        "spend_by_churn": lambda: features.spend_by_churn(b),
+        "fastest_partners": lambda: partners.fastest_partners(o, p),
+        "busiest_partners": lambda: partners.busiest_partners(o, p),
+        "partner_failure_rates": lambda: partners.partner_failure_rates(o, p),
+        "partner_rating_tiers": lambda: partners.partner_rating_tiers(o, p, rat),
+        "payment_mode_ratings": lambda: feedback.payment_mode_ratings(pay, rat),
+        "keyword_complaints": lambda: feedback.keyword_complaints(rat),
+        "fast_five_star_share": lambda: feedback.fast_five_star_share(o, rat),
+        "breakfast_hours": lambda: feedback.breakfast_hours(o),
+        "late_night_hours": lambda: feedback.late_night_hours(o),
+        "city_scorecard": lambda: scorecards.city_scorecard(o, c),
+        "monthly_kpis": lambda: scorecards.monthly_kpis(o),
+        "partner_scorecard": lambda: scorecards.partner_scorecard(p, o, rat),
+        "restaurant_scorecard": lambda: scorecards.restaurant_scorecard(r, o, rat),
+        "approx_restaurant_reach": lambda: reach.approx_restaurant_reach(o),
+        "approx_active_customers_monthly": lambda: reach.approx_active_customers_monthly(o),
+        "out_of_range_ratings": lambda: quality.out_of_range(r, "rating"),
+        "distinct_customer_cities": lambda: quality.distinct_values(c, "city"),
     }
 
 
@@ -354,9 +430,9 @@ def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     behaviour = spark.read.parquet(bpath)
     outputs.append(("features", "customer_behaviour", bpath))
     writes = {}
-    for name, df in _reports_over(clean, behaviour).items():
+    for name, build in _reports_over(clean, behaviour).items():
         path = f"{root}/reports/{name}"
-        writes[path] = lambda d=df, p=path: d.write.mode("overwrite").parquet(p)
+        writes[path] = lambda b=build, p=path: b().write.mode("overwrite").parquet(p)
         outputs.append(("report", name, path))
     records.write_group("reports", writes)
     for n in TABLE_NAMES:

@@ -4,7 +4,7 @@ from tiffin.sources.schemas import RAW_SCHEMAS, TABLE_NAMES, TYPED_SCHEMAS
 from tiffin.sources.tables import (
     Tables,
     conform_types,
-    load_csv,
+    read_csv,
     money_text,
     profile_table,
     read_table,
@@ -20,7 +20,7 @@ __all__ = [
     "TYPED_SCHEMAS",
     "Tables",
     "conform_types",
-    "load_csv",
+    "read_csv",
     "money_text",
     "profile_table",
     "read_table",

@@ -96,17 +96,47 @@ def read_tables(spark: SparkSession, folder: str, typed: bool = False) -> Tables
     return Tables.from_names({n: (lambda n=n: read_table(spark, folder, n, schemas[n])) for n in TABLE_NAMES})
 
 
-def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export with a header as text, then cast to the table's raw types.
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when any file of the seven tables is added, removed or rewritten.
 
-    Only ``\\N`` marks a missing value, so an empty quoted field stays ''.  A value
-    that does not fit its column becomes null; ``type_violations`` finds those
-    for the money columns.
+    Only the files' names, sizes and times are read.
     """
-    raw = RAW_SCHEMAS[name]
-    text = StructType([StructField(f.name, StringType(), True) for f in raw.fields])
-    df = spark.read.schema(text).option("header", True).option("nullValue", "\\N").csv(path)
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in raw.fields])
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(folder, n) for n in TABLE_NAMES])
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    )
+    r = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("h")).first()
+    return f"{r.n}-{r.h or 0:x}"
+
+
+# Commas between fields, quotes doubled inside quotes, and \\N for a missing value.
+# Line breaks inside quotes are data, so a file is read by one task: export many files.
+CSV_FORMAT = {
+    "header": True,
+    "nullValue": "\\N",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the CSV export ``<folder>/<name>.csv`` (a file or a folder of them) with all columns as text."""
+    text = StructType([StructField(f.name, StringType(), True) for f in RAW_SCHEMAS[name].fields])
+    return spark.read.schema(text).options(**CSV_FORMAT, multiLine=True).csv(f"{folder.rstrip('/')}/{name}.csv")
+
+
+def typed_from_text(name: str) -> list[Column]:
+    """The typed columns of a table read as text; what does not fit its type becomes null."""
+    converted = CONVERTED_COLUMNS.get(name, {})
+    return [
+        (money_text(f.name) if f.name in converted else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in TYPED_SCHEMAS[name].fields
+    ]
 
 
 def money_text(c: Column | str) -> Column:
@@ -177,12 +207,14 @@ def store_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and job progress.
 
     ``spark.tiffin.store`` if set, else the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), else a folder under the SQL warehouse.  Stored
-    versions cut the lineage of incremental jobs, so on a cluster they belong
-    in a folder every executor can reach.
+    (``spark.checkpoint.dir``), else, on a single machine, a folder under the SQL
+    warehouse.  On a cluster one of the two settings must name a folder that every
+    executor can reach.
     """
     root = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {STORE_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tiffin"
     return root.rstrip("/")
 
