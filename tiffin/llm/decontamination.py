@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.lookup import split_by_ids
+from tiffin.llm.storage import stored
 from tiffin.llm.words import ALPHANUMERIC, text_bytes, word_blocks, words
 
 WINDOW = 10
@@ -202,10 +204,12 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = W
     """
     found = benchmark_matches(documents, benchmark, window).where(F.size("spans") > 0)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start) / F.col("n_words")
-    found = found.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"), covered.alias("__covered"))
-    joined = documents.join(found, documents.doc_id == found.__id, "left")
+    found = stored(found.select("doc_id", F.col("spans").alias("__spans"), covered.alias("__covered")), "benchmark-spans")
+    among, others = split_by_ids(documents, found)
+    joined = among.join(found.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
     kept = joined.where(F.coalesce(F.col("__covered"), F.lit(0.0)) <= most)
-    return kept.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.expr(_CUT))).select(documents.columns)
+    kept = kept.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.expr(_CUT)))
+    return others.unionAll(kept.select(documents.columns))
 
 
 #: The text before, between and after the spans; byte positions, so the cuts are made on UTF-8.

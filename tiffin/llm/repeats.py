@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.lookup import split_by_ids
 from tiffin.llm.storage import stored
 from tiffin.llm.words import BYTE_VALUES, mix, powers, row_blocks, text_bytes
 
@@ -198,13 +199,13 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     dealt = _suffixes(documents, splitters).repartitionById(len(splitters[0]) + 1, F.col("bucket"))
     found = stored(dealt.mapInArrow(_compare(splitters), FOUND), "runs")
 
-    unsure = found.where("NOT repeated").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("places"))
-    texts = documents.select("doc_id", "text").join(unsure, F.col("doc_id") == F.col("_id"), "left")
+    unsure = found.where("NOT repeated").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    among, _ = split_by_ids(documents.select("doc_id", "text"), found.where("NOT repeated"))
+    texts = among.join(unsure, "doc_id")
     leads = np.unique(splitters[0])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
-            rows = rows.filter(rows.column("places").is_valid())
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
             keys = single_passages(*text_bytes(rows.column("text")), ids, rows.column("places").to_pylist())
             order = sorted_order(keys)
@@ -239,8 +240,11 @@ def _cut(text: np.ndarray, runs: list[int] | None) -> tuple[np.ndarray, int]:
 
 
 def _with_places(documents: DataFrame) -> DataFrame:
-    places = repeated_places(documents).select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
-    return documents.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    places = stored(repeated_places(documents), "places")
+    among, others = split_by_ids(documents, places)
+    places = places.select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
+    among = among.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    return others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
