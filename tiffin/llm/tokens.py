@@ -18,7 +18,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+#: Some 70 MB. Most words of a large corpus occur once, and the frequent ones soon return to an emptied cache.
+CACHED_WORDS = 250_000
 BLOCK_BYTES = 8 << 20
 _encoders: dict[int, Encoder] = {}
 
