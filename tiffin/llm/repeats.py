@@ -239,12 +239,12 @@ def _cut(text: np.ndarray, runs: list[int] | None) -> tuple[np.ndarray, int]:
     return text[~gone], int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
 
 
-def _with_places(documents: DataFrame) -> DataFrame:
+def _by_places(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents with the ``__places`` of their repeated runs, and documents that surely have none."""
     places = stored(repeated_places(documents), "places")
     among, others = split_by_ids(documents, places)
     places = places.select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
-    among = among.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id")
-    return others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
+    return among.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id"), others
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -268,7 +268,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _with_places(documents.select("doc_id", "text")).mapInArrow(cut, SPANS)
+    among, others = _by_places(documents.select("doc_id", "text"))
+    every = others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
+    return every.mapInArrow(cut, SPANS)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -287,7 +289,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if x == "text" else rows.column(x) for x in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return _with_places(documents).mapInArrow(cut, documents.schema)
+    among, others = _by_places(documents)
+    return others.unionAll(among.mapInArrow(cut, documents.schema))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
