@@ -201,6 +201,18 @@ def test_sequences_have_no_gaps_and_hold_every_piece(documents, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_sequences_hold_the_token_ids(documents):
+    packed = packing.pack(documents.unionAll(documents.where("text = 'One'")), 128)
+    rows, found = packed.orderBy("doc_id", "start").collect(), {}
+    for r in rows:
+        assert len(r.ids) == r.length
+        found.setdefault(r.doc_id, []).extend(r.ids)
+    assert found == {i: token_ids(x) * (2 if x == "One" else 1) for i, x in ids().items()}
+    sums = {(r.sequence_id, r.offset): zlib.crc32(np.array(r.ids, "<u4")) for r in rows}
+    assert len(sums) == len(rows)
+    assert {(r.sequence_id, r.offset): r.ids_crc32 for r in packing.with_checksums(packed).collect()} == sums
+
+
 def test_fitted_counts_are_not_negative_and_fit():
     a, x = packing.patterns(12, 3), None
     x = packing.nonnegative_least_squares(a, a @ np.arange(a.shape[1], dtype=float))

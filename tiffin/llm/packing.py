@@ -28,8 +28,10 @@ CLASSES = 48
 MOST_IN_PATTERN = 4
 #: Pieces of equal length are numbered in so many groups, so that a common length is no single task.
 GROUPS = 64
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACED = PIECES + ", sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PLACES = "row long, sequence_id long, offset long"
+PACKED = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+CHECKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 def patterns(classes: int = CLASSES, most: int = MOST_IN_PATTERN) -> np.ndarray:
@@ -176,20 +178,20 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, counts in encoded(batches, definition):
-            ends = np.cumsum(counts)
             pieces = -(-counts // capacity)
             number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = number * capacity
             length = np.minimum(capacity, np.repeat(counts, pieces) - start)
-            at = np.repeat(ends - counts, pieces) + start
-            sums = [zlib.crc32(ids[a : a + n]) for a, n in zip(at, length, strict=True)]
+            # The pieces follow each other without gaps, as the ids do.
+            ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.repeat(doc_ids, pieces), pa.int64()),
                     pa.array(number, pa.int32()),
-                    *(pa.array(x, pa.int64()) for x in (start, length, sums)),
+                    *(pa.array(x, pa.int64()) for x in (start, length)),
+                    pa.ListArray.from_arrays(ends, pa.array(ids.view(np.int32))),
                 ],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                names=["doc_id", "piece", "start", "length", "ids"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
@@ -198,12 +200,17 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str
 def pack(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
     """Give every token piece of (doc_id, text) rows a sequence of at most ``capacity`` tokens and a place in it.
 
-    Sequences have no gaps. An empty table gives no rows; other columns are ignored.
+    A row holds the piece's token ``ids``; those of a sequence's rows, by ascending
+    ``offset``, are the sequence. Sequences have no gaps. An empty table gives no
+    rows; other columns are ignored.
     """
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS))
-    pieces = stored(token_pieces(documents, capacity, tokenizer), "pieces").withColumn("group", group)
+    pieces = token_pieces(documents, capacity, tokenizer).withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
+    # Pieces are numbered without their ids, which are many times larger.
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).alias("group")
+    lengths = pieces.select("row", "doc_id", "piece", "length", group)
     counts = np.zeros((capacity + 1, GROUPS), np.int64)
-    for length, number, count in pieces.groupBy("length", "group").count().collect():
+    for length, number, count in lengths.groupBy("length", "group").count().collect():
         counts[length, number] = count
     before = np.cumsum(counts, axis=1) - counts
     keys, first, offsets = Plan(counts.sum(axis=1), capacity).table()
@@ -214,14 +221,29 @@ def pack(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str | None =
             key = (length << 40) + before[length, number] + nth - 1
             run = np.searchsorted(keys, key, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(first[run] + key - keys[run]), pa.array(offsets[run])],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"],
+                [batch.column("row"), pa.array(first[run] + key - keys[run]), pa.array(offsets[run])],
+                names=["row", "sequence_id", "offset"],
             )
 
-    nth = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece"))
-    return pieces.withColumn("nth", nth.cast("long")).mapInArrow(place, PLACED)
+    nth = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece", "row"))
+    places = lengths.withColumn("nth", nth.cast("long")).mapInArrow(place, PLACES)
+    return pieces.join(places.hint("shuffle_hash"), "row").select(*PACKED)
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, as little-endian 32-bit integers, in place of the ids."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+    return packed.mapInArrow(check, CHECKED)
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the documents table into sequences of 4096 tokens."""
-    return pack(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack the documents table into sequences of 4096 tokens, and sum up each piece's ids."""
+    return with_checksums(pack(spark.read.parquet(f"{folder}/documents.parquet")))
