@@ -8,7 +8,7 @@ changed type fails at read time instead of deep inside a report.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,15 +96,15 @@ def read_tables(spark: SparkSession, folder: str, typed: bool = False) -> Tables
     return Tables.from_names({n: (lambda n=n: read_table(spark, folder, n, schemas[n])) for n in TABLE_NAMES})
 
 
-def input_state(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when any file of the seven tables is added, removed or rewritten.
+def input_state(spark: SparkSession, folder: str, names: Iterable[str] = TABLE_NAMES) -> str:
+    """A short text that changes when any file of the named tables is added, removed or rewritten.
 
     Only the files' names, sizes and times are read.
     """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([table_path(folder, n) for n in TABLE_NAMES])
+        .load([table_path(folder, n) for n in names])
         .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     )
     r = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("h")).first()
