@@ -265,3 +265,14 @@ def test_repeated_passages_equal_a_plain_scan(documents, nothing):
     whole = {r.doc_id: r.text for r in repeats.remove_repeats(documents).select("doc_id", "text").collect()}
     assert {i: x or "" for i, x in whole.items()} == {i: x.decode(errors="ignore") for i, (_, _, x) in expected.items()}
     assert repeats.without_repeats(nothing).count() == 0
+
+
+def test_rows_of_equal_id_lose_no_text(spark):
+    rng = random.Random(3)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, "short")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, repeats.remove_repeats(table).collect())) == sorted([(1, ""), *rows[1:]])
+    left = repeats.without_repeats(table).select("doc_id", F.col("kept").cast("string")).collect()
+    assert sorted(map(tuple, left)) == sorted([(1, ""), *rows[1:]])
+    assert sorted(map(tuple, jaccard.one_of_each_group(table).collect())) == sorted(rows[1:])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.keys import bucket_starts, planes, unplanes
-from tiffin.llm.lookup import split_by_ids
+from tiffin.llm.lookup import split_by_ids, with_unique_ids
 from tiffin.llm.storage import stored
 from tiffin.llm.words import Words, grams, mix, word_blocks
 
@@ -273,11 +273,18 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE, percent: int =
 
 
 def one_of_each_group(documents: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents, all columns kept, without those that are linked to one of smaller ``doc_id``."""
-    later = similar_documents(documents, size, percent).where("component_id <> doc_id").select("doc_id")
-    later = stored(later, "later-copies")
-    among, others = split_by_ids(documents, later)
-    return others.unionAll(among.join(later, "doc_id", "left_anti").select(documents.columns))
+    """The documents, all columns kept, without those that are linked to one of smaller ``doc_id``.
+
+    Further rows of a ``doc_id`` are documents later than all others.
+    """
+
+    def apply(rows: DataFrame) -> DataFrame:
+        later = similar_documents(rows, size, percent).where("component_id <> doc_id").select("doc_id")
+        later = stored(later, "later-copies")
+        among, others = split_by_ids(rows, later)
+        return others.unionAll(among.join(later, "doc_id", "left_anti").select(rows.columns))
+
+    return with_unique_ids(documents, apply)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Splitting documents by a table of ids, so that a join moves few texts."""
+"""Splitting documents by a table of ids, so that a join moves few texts, and telling rows of equal id apart."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.storage import stored
+
 #: Bits by which ids are marked: 8 MB, whatever the number of ids.
 BITS = 1 << 26
 #: Bits that Spark puts in one value of ``bitmap_construct_agg``.
@@ -26,3 +30,25 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
     byte = F.conv(F.hex(F.expr("substring(__bits, cast(__bit div 8 AS int) + 1, 1)")), 16, 10).cast("long")
     marked = F.coalesce(F.getbit(byte, (F.col("__bit") % 8).cast("int")) == 1, F.lit(False))
     return looked_up.where(marked).select(documents.columns), looked_up.where(~marked).select(documents.columns)
+
+
+def with_unique_ids(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of an operator that needs a unique ``doc_id``, for documents that may repeat one.
+
+    One row of each id keeps it. While the operator runs, the others have ids of
+    their own above all given ones, so they count as later than any other document.
+    """
+    repeated = stored(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return operator(documents)
+    largest = documents.agg(F.max("doc_id")).first()[0]
+    among, others = split_by_ids(documents, repeated)
+    among = stored(among.withColumn("__row", F.monotonically_increasing_id()), "rows-of-repeated-ids")
+    first = among.groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("text").alias("text"), "__row")).alias("first"))
+    further = among.select("__row", F.col("doc_id").alias("__given")).join(first.select("first.__row"), "__row", "left_anti")
+    further = stored(further.withColumn("__new", F.col("__row") + F.lit(largest).cast("long") + 1), "further-rows")
+    renamed = among.join(further.select("__row", "__new"), "__row", "left").withColumn("doc_id", F.coalesce("__new", "doc_id"))
+    result = operator(others.unionAll(renamed.select(documents.columns)))
+    given = further.select(F.col("__new").alias("__id"), "__given")
+    back = result.join(given, F.col("doc_id") == F.col("__id"), "left").withColumn("doc_id", F.coalesce("__given", "doc_id"))
+    return back.select(result.columns)

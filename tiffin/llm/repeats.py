@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.lookup import split_by_ids
+from tiffin.llm.lookup import split_by_ids, with_unique_ids
 from tiffin.llm.storage import stored
 from tiffin.llm.words import BYTE_VALUES, mix, powers, row_blocks, text_bytes
 
@@ -252,8 +252,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     Earlier means in a document of smaller ``doc_id``, or further ahead in the same
     one; passages are judged on the input. Returns per document its bytes, removed
-    bytes, removed stretches and the ``kept`` bytes. Null texts are empty. ``doc_id``
-    is unique; other columns are ignored.
+    bytes, removed stretches and the ``kept`` bytes. Null texts are empty. Further rows
+    of a ``doc_id`` are documents later than all others; other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,15 +268,19 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    among, others = _by_places(documents.select("doc_id", "text"))
-    every = others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
-    return every.mapInArrow(cut, SPANS)
+    def apply(rows: DataFrame) -> DataFrame:
+        among, others = _by_places(rows)
+        every = others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
+        return every.mapInArrow(cut, SPANS)
+
+    return with_unique_ids(documents.select("doc_id", "text"), apply)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """The documents, all columns kept, with such passages cut from ``text``.
 
-    A character of which a cut leaves only some bytes goes as well.
+    A character of which a cut leaves only some bytes goes as well. Further rows of
+    a ``doc_id`` are documents later than all others.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,8 +293,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if x == "text" else rows.column(x) for x in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    among, others = _by_places(documents)
-    return others.unionAll(among.mapInArrow(cut, documents.schema))
+    def apply(rows: DataFrame) -> DataFrame:
+        among, others = _by_places(rows)
+        return others.unionAll(among.mapInArrow(cut, rows.schema))
+
+    return with_unique_ids(documents, apply)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
