@@ -259,6 +259,9 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE, percent: int =
     union. Words are cut at ASCII white space, with A-Z lower-cased; a text of fewer
     than ``size`` words is one shingle. Texts without words, null ones too, are
     linked with nothing. ``doc_id`` is unique; other columns are ignored.
+
+    The result is groups, not links: documents already connected through a common
+    one are not compared, so a document's number of links is not known.
     """
     sets = stored(shingle_sets(documents, size), "sets")
     full = sets.where("n_shingles > 0")
