@@ -33,7 +33,7 @@ _powers: dict[bool, np.ndarray] = {}
 
 def powers(inverse: bool, size: int) -> np.ndarray:
     """The first powers of the hash's odd base, or of its inverse modulo 2 ** 64."""
-    if len(_powers.get(inverse, ())) < size:
+    if inverse not in _powers or len(_powers[inverse]) < size:
         base = pow(_ODD, -1, 1 << 64) if inverse else _ODD
         out = np.full(1 << int(size).bit_length(), base, np.uint64)
         out[0] = 1
@@ -84,8 +84,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED) -> Words:
-    """Cut texts into runs of ``letters`` and hash each run with A-Z lower-cased."""
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED, folded: bool = True) -> Words:
+    """Cut texts into runs of ``letters`` and hash each run, with A-Z lower-cased if ``folded``."""
     inside = letters[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -94,17 +94,18 @@ def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SPACED) -
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[FOLDED][data] * powers(False, len(data)), out=sums[1:])
+    values = BYTE_VALUES[FOLDED] if folded else BYTE_VALUES
+    np.cumsum(values[data] * powers(False, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(True, len(data) + 1)[starts])
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def word_blocks(
-    batches: Iterator[pa.RecordBatch], letters: np.ndarray = SPACED
+    batches: Iterator[pa.RecordBatch], letters: np.ndarray = SPACED, folded: bool = True
 ) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Consecutive rows of ``batches`` with the words of their ``text`` column."""
     for rows in row_blocks(batches):
-        yield rows, words(*text_bytes(rows.column("text")), letters)
+        yield rows, words(*text_bytes(rows.column("text")), letters, folded)
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
