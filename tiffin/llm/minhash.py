@@ -6,8 +6,9 @@ minima are computed for twice the number of bands only.
 
 A band that no other document has can't be part of a common key, so most documents
 drop out before keys are formed. Documents that meet under a key are compared by
-their whole sets of shingles. The first document of each key is compared with all
-others, and only what that leaves in different groups is compared further.
+their whole sets of shingles. The most typical document of each key is compared with
+all others, and only what that leaves in different groups is compared further, unless
+too many shingles are known to differ.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PERCENT = 80
 #: (1 - (1 - s ** ROWS) ** BANDS) ** 2: 0.9996 at 0.8.
 ROWS, BANDS = 3, 12
 _SEEDS = mix(np.arange(1, 2 * ROWS * BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-_SKETCHES = "doc_id long, n_shingles long, digest long, check long, bands array<long>"
+_SKETCHES = "doc_id long, n_shingles long, digest long, check long, bands array<long>, parity array<long>"
 _SETS = "doc_id long, shingles array<long>"
 
 
@@ -52,10 +53,21 @@ def bands(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of the hash space, whether a text has an odd number of shingles there, as bits in 8 numbers.
+
+    Two sets differ by at least as many shingles as bits.
+    """
+    own = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    cells = own * 512 + (mix(shingles) >> np.uint64(55)).astype(np.int64)
+    odd = np.bincount(cells, minlength=512 * (len(first) - 1)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketches(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """Per document with words: the number of its distinct shingles, two checksums of the set, and its bands.
+    """Per document: the number of its distinct shingles, two checksums of the set, its bands and its parities.
 
-    A document without words has neither bands nor checksums.
+    A document without words has no bands.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,24 +88,30 @@ def sketches(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
                     pa.array(counts),
                     *(pa.array(x.view(np.int64)) for x in sums),
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(first), dtype=np.int32) * 8), pa.array(parities(shingles, first))),
                 ],
-                names=["doc_id", "n_shingles", "digest", "check", "bands"],
+                names=["doc_id", "n_shingles", "digest", "check", "bands", "parity"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(sketch, _SKETCHES)
 
 
 def _meetings(sketched: DataFrame) -> DataFrame:
-    """(key, doc_id, n) for every table key that two documents or more have."""
+    """(key, doc_id, n, typical) for every table key that two documents or more have.
+
+    ``typical`` adds up how many documents have each band of this one.
+    """
     held = sketched.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("place", "value"))
-    common = held.groupBy("place", "value").count().where("count > 1").select("place", "value")
+    common = held.groupBy("place", "value").count().where("count > 1")
     left = held.join(common, ["place", "value"])
-    per_document = left.groupBy("doc_id", "n").agg(F.collect_list(F.struct("place", "value")).alias("held"))
+    per_document = left.groupBy("doc_id", "n").agg(
+        F.collect_list(F.struct("place", "value")).alias("held"), F.sum("count").alias("typical")
+    )
     pairs = F.expr(
         f"flatten(transform(filter(held, x -> x.place < {BANDS}), x -> transform(filter(held, y -> y.place >= {BANDS}), "
         "y -> xxhash64(x.place, x.value, y.place, y.value))))"
     )
-    entries = stored(per_document.select("doc_id", "n", F.explode(pairs).alias("key")), "table-keys")
+    entries = stored(per_document.select("doc_id", "n", "typical", F.explode(pairs).alias("key")), "table-keys")
     met = entries.groupBy("key").count().where("count > 1").select("key")
     return entries.join(met, "key")
 
@@ -123,24 +141,26 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, percent: int) -
     meetings = stored(_meetings(sketched), "meetings")
     sets = stored(_sets(documents, stored(meetings.select("doc_id").distinct(), "ids-that-met"), size), "sets-that-met")
     # Sets of too different sizes can't be similar.
-    sized = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-    first = meetings.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("other"))
-    pairs = meetings.join(first.select("key", "other.doc_id", F.col("other.n").alias("other_n")).toDF("key", "other", "other_n"), "key")
-    pairs = pairs.where("doc_id <> other").where(sized).select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
+    sized = f"100 * least(n, other.n) >= {percent} * greatest(n, other.n)"
+    hub = F.max(F.struct("typical", (-F.col("doc_id")).alias("first"), "doc_id", "n")).alias("other")
+    pairs = meetings.join(meetings.groupBy("key").agg(hub), "key").where("doc_id <> other.doc_id").where(sized)
+    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"))
     found = stored(_confirmed(pairs.distinct(), sets, percent), "first-links")
 
     # Documents that are already in one group needn't be compared.
-    grouped = meetings.join(components(found), "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
-    grouped = stored(grouped.select("key", "doc_id", "n", "label"), "grouped-meetings")
-    largest = grouped.groupBy("key", "label").count().groupBy("key").agg(
+    labelled = meetings.select("key", "doc_id").join(components(found), "doc_id", "left")
+    labelled = stored(labelled.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("label")), "labelled-meetings")
+    largest = labelled.groupBy("key", "label").count().groupBy("key").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels")
     )
-    split = largest.where("labels > 1")
-    apart = grouped.join(split, "key").where("label <> main").select("key", "doc_id", "n", "label")
-    others = grouped.toDF("key", "other", "other_n", "other_label")
-    pairs = apart.join(others, "key").where("label <> other_label").where(sized)
-    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    return found.unionAll(_confirmed(pairs, sets, percent))
+    about = sketched.select("doc_id", F.col("n_shingles").alias("n"), "parity")
+    split = stored(labelled.join(largest.where("labels > 1"), "key").join(about, "doc_id"), "split-keys")
+    differ = "aggregate(zip_with(parity, other.parity, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
+    near = f"{100 + percent} * {differ} <= {100 - percent} * (n + other.n)"
+    others = split.select("key", F.struct("doc_id", "label", "n", "parity").alias("other"))
+    pairs = split.where("label <> main").join(others, "key").where("label <> other.label").where(sized).where(near)
+    pairs = pairs.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+    return found.unionAll(_confirmed(pairs.distinct(), sets, percent))
 
 
 def near_copies(documents: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
