@@ -1,6 +1,7 @@
 """Batch merges: the result does not depend on how rows were split into batches,
 on batch order, or on a batch being applied twice, and a stopped run resumes."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -58,6 +59,42 @@ def test_stale_placed_copy_never_undoes_delivery(spark, scratch):
     assert {r.status for r in out.collect()} == {"Delivered"}
 
 
+def file_times(path):
+    """Time of each data file by name, of the version of each bucket that counts."""
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/v=*/bucket=*/part-*")}
+
+
+def test_a_batch_writes_only_the_buckets_of_its_keys(spark, scratch):
+    t = typed_tables(spark, data("odd"))
+    customers, orders = clean_customers(t.customers), clean_orders(t.orders)
+    one = orders.where("status = 'Delivered' AND customer_id IS NOT NULL").limit(1)
+    for name, apply in (
+        ("orders", lambda batches, path: apply_order_batches(spark, batches, path, buckets=8)),
+        ("customers", lambda batches, path: refresh_customer_behaviour(spark, customers, batches, path, buckets=8)),
+    ):
+        path = os.path.join(scratch, f"buckets_{name}")
+        apply([("all", orders)], path)
+        before = file_times(path)
+        result = apply([("all", orders), ("one", one)], path)
+        after = file_times(path)
+        assert before.items() <= after.items()
+        assert len({os.path.dirname(f) for f in after.keys() - before.keys()}) == 1
+        used = {os.path.dirname(f.split("file://")[-1]) for f in result.inputFiles()}
+        assert len(used) == 8 and len([f for f in used if f in map(os.path.dirname, before)]) == 7
+
+
+def test_customers_listed_more_often_keep_their_orders(spark, scratch):
+    t = typed_tables(spark, data("odd"))
+    customers, orders = clean_customers(t.customers), clean_orders(t.orders)
+    path = os.path.join(scratch, "listings")
+    few = customers.where("customer_id % 2 = 0")
+    refresh_customer_behaviour(spark, few, by_year(orders)[:2], path)
+    got = refresh_customer_behaviour(spark, few.unionAll(customers), by_year(orders), path)
+    assert sorted(got.collect()) == sorted(customer_features(few.unionAll(customers), orders).collect())
+    got = refresh_customer_behaviour(spark, few, [], path)
+    assert sorted(got.collect()) == sorted(customer_features(few, orders).collect())
+
+
 def test_refresh_equals_full_build(spark, scratch):
     t = typed_tables(spark, data("odd"))
     customers, orders = clean_customers(t.customers), clean_orders(t.orders)

@@ -10,6 +10,7 @@ import pytest
 
 from samples import data
 from tiffin.plans import stages
+from tiffin.sources.schemas import TABLE_NAMES
 from tiffin.sources.tables import STORE_CONF
 
 
@@ -58,7 +59,9 @@ def test_run_stores_everything_and_reruns_only_what_is_missing(spark, own_store)
 
 def test_results_follow_a_changed_input(spark, own_store, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(data("sf0.001"), folder)
+    os.makedirs(folder)
+    for name in TABLE_NAMES:  # contents only: the samples may be read-only
+        shutil.copyfile(f"{data('sf0.001')}/{name}.parquet", f"{folder}/{name}.parquet")
     orders = os.path.join(folder, "delivery_orders.parquet")
     before = {r.output: r.rows for r in stages.run_all_reports(spark, folder).collect()}
     few = spark.createDataFrame(spark.read.parquet(orders).limit(10).collect(), spark.read.parquet(orders).schema)

@@ -1,16 +1,18 @@
 """Incremental jobs that fold batches of order rows into stored tables.
 
-Each stored table is a series of complete versions, ``<table>/v=<n>``, one
-per applied batch, where ``n`` counts applied batches.  A batch carries an id
-chosen by the caller; ``<table>/applied/<id>`` records that it was applied and
-which version it produced.  So:
+A stored table is cut into buckets by a hash of its key. A batch rewrites only
+the buckets that hold one of its keys, as ``<table>/v=<n>/bucket=<b>``, where
+``n`` counts applied batches; the files of all other buckets stay as they are.
+``<table>/applied/<id>`` then records the batch, its number and its buckets, and
+the newest recorded version of each bucket makes up the current table. So:
 
 * reapplying a batch id is skipped and leaves the table unchanged;
-* a stop between writing a version and recording it leaves an unrecorded
-  version that the next run overwrites: a restart resumes with the first
-  batch not yet recorded.
+* a stop before the record leaves files that no record names, which the next
+  run writes anew: a restart resumes with the first batch not yet recorded.
+  Overwriting buckets in place could lose one that is being replaced.
 
-The newest recorded version is the current table.
+Older versions of a bucket stay for readers that began before, until a retention
+job removes them.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tiffin.operators.current import ORDER_COLUMNS, latest_state, merge_current
 from tiffin.operators.features import (
@@ -28,83 +30,97 @@ from tiffin.operators.features import (
     REPORT_DATE,
     customer_listings,
     delivered_accumulators,
-    features_from_accumulators,
+    feature_columns,
 )
 from tiffin.sources.schemas import ORDERS, RAW_SCHEMAS
 
+#: Buckets of a new table. A bucket should hold some 100 MB: take thousands for very large tables.
+BUCKETS = 16
 
-class VersionedTable:
-    """Versions of one stored table and the record of batches applied to it."""
 
-    RECORD_SCHEMA = StructType([StructField("batch_id", StringType()), StructField("version", IntegerType())])
+class BucketedTable:
+    """A stored table of one row per ``key``, and the record of batches applied to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    RECORD = "batch_id string, version int, buckets int, changed array<int>"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType | str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def applied(self) -> dict[str, int]:
-        """Applied batch ids and the version each produced (one small record per batch)."""
+        self.key = key
+        self.empty = spark.createDataFrame([], schema)
+        self.versions: dict[int, int] = {}
+        self.applied: set[str] = set()
         try:
-            records = self.spark.read.schema(self.RECORD_SCHEMA).parquet(f"{self.path}/applied/*")
+            records = spark.read.schema(self.RECORD).parquet(f"{self.path}/applied/*").collect()
         except AnalysisException:
-            return {}
-        return {r.batch_id: int(r.version) for r in records.collect()}
-
-    def current_version(self) -> int | None:
-        versions = self.applied().values()
-        return max(versions) if versions else None
-
-    def version_path(self, n: int) -> str:
-        return f"{self.path}/v={n}"
-
-    def record(self, batch_id: str, version: int) -> None:
-        """Record ``batch_id`` as applied; the record appears only once its write commits."""
-        self.spark.createDataFrame([(batch_id, version)], self.RECORD_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/applied/{batch_id}")
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
-
-
-def apply_order_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], table_path: str) -> DataFrame:
+            records = []
+        # A table keeps the number of buckets that it began with.
+        self.buckets = records[0].buckets if records else buckets
+        for r in sorted(records, key=lambda r: r.version):
+            self.applied.add(r.batch_id)
+            self.versions |= dict.fromkeys(r.changed, r.version)
+        self.next = max((r.version for r in records), default=-1) + 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold a key of ``rows``."""
+        return sorted(r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some."""
+        held = self.versions if buckets is None else [b for b in buckets if b in self.versions]
+        paths = [f"{self.path}/v={self.versions[b]}/bucket={b}" for b in held]
+        return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
+
+    def replace(self, batch_id: str, rows: DataFrame, buckets: list[int]) -> None:
+        """Store ``rows`` as the whole content of ``buckets``, and record the batch as applied."""
+        if buckets:
+            rows.withColumn("bucket", self.bucket()).repartition(len(buckets), "bucket").write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(f"{self.path}/v={self.next}")
+        record = [(batch_id, self.next, self.buckets, buckets)]
+        self.spark.createDataFrame(record, self.RECORD).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/applied/{batch_id}")
+        self.applied.add(batch_id)
+        self.versions |= dict.fromkeys(buckets, self.next)
+        self.next += 1
+
+
+def apply_order_batches(
+    spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], table_path: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge batches of raw order rows into the current-orders table at ``table_path``.
 
     ``batches`` yields ``(batch_id, rows)``; ids already applied are skipped.
     Returns the current table: one latest-state row per order id.
     """
-    table = VersionedTable(spark, table_path)
-    done = table.applied()
+    table = BucketedTable(spark, table_path, "order_id", RAW_SCHEMAS[ORDERS], buckets)
     for batch_id, rows in batches:
-        if batch_id in done:
-            continue
-        version = (max(done.values()) + 1) if done else 0
-        current = table.read()
-        rows = rows.select(ORDER_COLUMNS)
-        merged = latest_state(rows) if current is None else merge_current(current, rows)
-        merged.write.mode("overwrite").parquet(table.version_path(version))
-        table.record(batch_id, version)
-        done[batch_id] = version
-    result = table.read()
-    if result is None:
-        return spark.createDataFrame([], RAW_SCHEMAS[ORDERS])
-    return result
-
-
-ACCUMULATORS = ["n", "s", "k", "last"]
-
-
-def _no_orders(listed: DataFrame) -> DataFrame:
-    """Listed customers with empty accumulators."""
-    return listed.select("customer_id", "copies").withColumns(
-        {
-            "n": F.lit(0).cast("bigint"),
-            "s": F.lit(None).cast("decimal(22,2)"),
-            "k": F.lit(0).cast("bigint"),
-            "last": F.lit(None).cast("timestamp_ntz"),
-        }
+        if batch_id not in table.applied:
+            rows = latest_state(rows.select(ORDER_COLUMNS))
+            touched = table.touched(rows)
+            table.replace(batch_id, merge_current(table.read(touched), rows), touched)
+    return table.read()
+
+
+_BEHAVIOUR = (
+    "customer_id long, copies long, n long, s decimal(22,2), k long, last timestamp_ntz, total_orders long, "
+    "total_spending decimal(22,2), avg_order_value decimal(22,2), last_order_days int, churn_flag int"
+)
+
+
+def _merged(stored: DataFrame, added: DataFrame, as_of: str) -> DataFrame:
+    """Rows of one stored table with those to add (customer_id, copies, n, s, k, last) merged into them."""
+    columns = ["customer_id", "copies", "n", "s", "k", "last"]
+    summed = stored.select(columns).unionByName(added.select(columns)).groupBy("customer_id").agg(
+        F.sum("copies").alias("copies"),
+        F.sum("n").alias("n"),
+        F.sum("s").cast("decimal(22,2)").alias("s"),
+        F.sum("k").alias("k"),
+        F.max("last").alias("last"),
     )
+    return summed.select(*columns, *feature_columns(as_of)[1:])
 
 
 def refresh_customer_behaviour(
@@ -113,44 +129,32 @@ def refresh_customer_behaviour(
     batches: Iterable[tuple[str, DataFrame]],
     table_path: str,
     as_of: str = REPORT_DATE,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the per-customer feature table current as batches of cleaned order rows arrive.
 
-    The stored table holds, per listed customer, the feature columns and the
-    mergeable accumulators behind them (delivered rows, amount sum, non-null
-    amounts, latest order time).  A batch only recomputes the customers it
-    touches; every other stored row is carried over as it is.
+    The stored table holds, per customer, the feature columns and the mergeable
+    values behind them: delivered rows, amount sum, non-null amounts, latest order
+    time, and how often ``customers`` lists the id. A batch rewrites only the buckets
+    of its customers. Changes in ``customers`` are merged the same way, before the
+    orders. Orders of unlisted customers are kept for when they are listed.
     """
-    table = VersionedTable(spark, table_path)
-    done = table.applied()
-    listed = customer_listings(customers)
+    table = BucketedTable(spark, table_path, "customer_id", _BEHAVIOUR, buckets)
+    nothing = {"n": F.lit(0).cast("long"), "s": F.lit(None).cast("decimal(22,2)"), "k": F.lit(0).cast("long"), "last": F.lit(None).cast("timestamp_ntz")}
+    known = table.read().select("customer_id", F.col("copies").alias("stored_copies"))
+    changed = (
+        customer_listings(customers)
+        .join(known, "customer_id", "full")
+        .withColumn("copies", F.coalesce("copies", F.lit(0)) - F.coalesce("stored_copies", F.lit(0)))
+        .where("copies <> 0 AND customer_id IS NOT NULL")
+        .withColumns(nothing)
+    )
+    touched = table.touched(changed)
+    if touched:
+        table.replace(f"customers-{table.next}", _merged(table.read(touched), changed, as_of), touched)
     for batch_id, rows in batches:
-        if batch_id in done:
-            continue
-        version = (max(done.values()) + 1) if done else 0
-        current = table.read()
-        if current is None:
-            empty = _no_orders(listed)
-            current = empty.join(
-                features_from_accumulators(listed, empty.select("customer_id", *ACCUMULATORS), as_of), "customer_id"
-            )
-        delta = delivered_accumulators(rows)
-        touched = current.join(delta.select("customer_id"), "customer_id", "left_semi")
-        summed = touched.select("customer_id", "copies", *ACCUMULATORS).unionByName(
-            delta.join(listed, "customer_id").select("customer_id", "copies", *ACCUMULATORS)
-        ).groupBy("customer_id", "copies").agg(
-            F.sum("n").alias("n"), F.sum("s").cast("decimal(22,2)").alias("s"), F.sum("k").alias("k"), F.max("last").alias("last")
-        )
-        refreshed = summed.join(
-            features_from_accumulators(summed.select("customer_id", "copies"), summed.select("customer_id", *ACCUMULATORS), as_of),
-            "customer_id",
-        )
-        untouched = current.join(delta.select("customer_id"), "customer_id", "left_anti")
-        merged = untouched.unionByName(refreshed.select(current.columns))
-        merged.write.mode("overwrite").parquet(table.version_path(version))
-        table.record(batch_id, version)
-        done[batch_id] = version
-    result = table.read()
-    if result is None:
-        return features_from_accumulators(listed, _no_orders(listed).select("customer_id", *ACCUMULATORS), as_of)
-    return result.select(FEATURE_COLUMNS)
+        if batch_id not in table.applied:
+            delta = delivered_accumulators(rows).withColumn("copies", F.lit(0).cast("long"))
+            touched = table.touched(delta)
+            table.replace(batch_id, _merged(table.read(touched), delta, as_of), touched)
+    return table.read().where("copies > 0").select(FEATURE_COLUMNS)

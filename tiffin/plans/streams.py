@@ -3,7 +3,8 @@ is read as a stream, and the running result is stored and returned.
 
 Checkpoints and outputs live in the store folder of the input
 (``scoped_store``), so a second run over the same input resumes instead of
-counting again.
+counting again. Files added since are read as further arrivals. When a file
+already read has been replaced or removed, the stream starts anew.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.cleaning import clean_customers
 from tiffin.plans.inputs import typed_tables
+from tiffin.sources.arrivals import arrivals
 from tiffin.sources.schemas import ORDERS, PAYMENTS
 from tiffin.sources.tables import scoped_store
 from tiffin.streaming import running
 
 
-def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    root = f"{scoped_store(spark, folder)}/streams/{name}"
+def _paths(spark: SparkSession, folder: str, name: str, table: str = ORDERS) -> tuple[str, str]:
+    store = f"{scoped_store(spark, folder)}/streams/{name}"
+    root = f"{store}/{arrivals(spark, folder, table, f'{store}/files').generation}"
     return f"{root}/_checkpoint", f"{root}/result"
 
 
@@ -47,6 +50,6 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
-    ckpt, out = _paths(spark, folder, "dedupe_payments")
+    ckpt, out = _paths(spark, folder, "dedupe_payments", PAYMENTS)
     payments = running.file_stream(spark, _table(folder, PAYMENTS), PAYMENTS)
     return running.running_payment_dedupe(payments, ckpt, out.rsplit("/", 1)[0] + "/log", out)
