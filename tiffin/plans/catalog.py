@@ -14,7 +14,10 @@ from tiffin.operators import (
     cancellations,
     cleaning,
     cohorts,
+    complaint_terms,
+    courier_overlap,
     current,
+    delay_causes,
     delays,
     feedback,
     features,
@@ -25,11 +28,13 @@ from tiffin.operators import (
     retention,
     revenue,
     scorecards,
+    similar_restaurants,
     supply,
+    survival,
 )
 from tiffin.plans import reports, stages, streams
 from tiffin.sources import tables
-from tiffin.streaming import running
+from tiffin.streaming import alerts, running
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,7 +52,13 @@ STAGE_JOBS = (
     "service_recovery_credits",
     "run_all_reports",
 )
-STREAM_JOBS = ("stream_city_delays", "stream_cancellations_by_hour", "stream_monthly_revenue", "stream_dedupe_payments")
+STREAM_JOBS = (
+    "stream_city_delays",
+    "stream_cancellations_by_hour",
+    "stream_monthly_revenue",
+    "stream_dedupe_payments",
+    "late_order_alerts",
+)
 
 
 def jobs() -> dict[str, Job]:
@@ -138,6 +149,12 @@ def oracle_sql() -> dict[str, str]:
         "reconcile_payments": reconciliation.RECONCILE_PAYMENTS_SQL,
         "service_recovery_credits": reconciliation.SERVICE_RECOVERY_CREDITS_SQL,
         "build_order_facts": order_facts.BUILD_ORDER_FACTS_SQL,
+        "delay_causes": delay_causes.DELAY_CAUSES_SQL,
+        "courier_orders_at_once": courier_overlap.COURIER_ORDERS_AT_ONCE_SQL,
+        "customer_survival": survival.CUSTOMER_SURVIVAL_SQL,
+        "complaint_terms": complaint_terms.COMPLAINT_TERMS_SQL,
+        "similar_restaurants": similar_restaurants.SIMILAR_RESTAURANTS_SQL,
+        "late_order_alerts": alerts.LATE_ORDER_ALERTS_SQL,
         "stream_city_delays": delays.CITY_DELAYS_SQL,
         "stream_cancellations_by_hour": running.STREAM_CANCELLATIONS_BY_HOUR_SQL,
         "stream_monthly_revenue": running.STREAM_MONTHLY_REVENUE_SQL,

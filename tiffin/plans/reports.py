@@ -12,20 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import (
     cancellations,
+    cash_effect,
+    churn_paths as paths,
     cleaning,
     cohorts,
+    complaint_terms as complaints,
+    courier_overlap,
+    delay_causes as causes,
     delays,
     delivery_promise,
     feedback,
     features,
     partners,
+    people,
+    punctuality,
     quality,
     reach,
     reconciliation,
     retention,
     revenue,
     scorecards,
+    similar_restaurants as similarity,
     supply,
+    survival,
 )
 from tiffin.plans.inputs import cleaned_tables, raw_tables, typed_tables
 from tiffin.sources.schemas import TABLE_NAMES
@@ -357,6 +366,46 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_payments(t.orders, t.payments)
 
 
+# --- causes and patterns -----------------------------------------------------
+
+def delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    t = cleaned_tables(spark, folder)
+    return causes.delay_causes(causes.delivery_cells(t.orders, t.customers, t.restaurants, t.partners))
+
+
+def courier_orders_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    return courier_overlap.orders_at_once(cleaned_tables(spark, folder).orders)
+
+
+def punctuality_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return punctuality.punctuality_shifts(cleaned_tables(spark, folder).orders)
+
+
+def link_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return people.link_customer_ids(cleaned_tables(spark, folder).customers)
+
+
+def customer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.customer_survival(cleaned_tables(spark, folder).orders)
+
+
+def churn_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.churn_paths(cleaned_tables(spark, folder).orders, typed_tables(spark, folder).ratings)
+
+
+def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return complaints.complaint_terms(typed_tables(spark, folder).ratings)
+
+
+def similar_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_restaurants(cleaned_tables(spark, folder).orders)
+
+
+def cod_cancellation_effect(spark: SparkSession, folder: str) -> DataFrame:
+    t = typed_tables(spark, folder)
+    return cash_effect.cod_cancellation_effect(cleaned_tables(spark, folder).orders, t.restaurants, t.payments)
+
+
 # --- models ----------------------------------------------------------------------------
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tiffin.plans.inputs import typed_tables
 from tiffin.sources.arrivals import arrivals
 from tiffin.sources.schemas import ORDERS, PAYMENTS
 from tiffin.sources.tables import scoped_store
-from tiffin.streaming import running
+from tiffin.streaming import alerts, running
 
 
 def _paths(spark: SparkSession, folder: str, name: str, table: str = ORDERS) -> tuple[str, str]:
@@ -53,3 +53,8 @@ def stream_dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
     ckpt, out = _paths(spark, folder, "dedupe_payments", PAYMENTS)
     payments = running.file_stream(spark, _table(folder, PAYMENTS), PAYMENTS)
     return running.running_payment_dedupe(payments, ckpt, out.rsplit("/", 1)[0] + "/log", out)
+
+
+def late_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    _, out = _paths(spark, folder, "late_order_alerts")
+    return alerts.late_order_alerts(running.file_stream(spark, _table(folder, ORDERS), ORDERS), out)

@@ -229,6 +229,14 @@ def scoped_store(spark: SparkSession, source: str) -> str:
     return f"{store_root(spark)}/{tag}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it several times."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{store_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back."""
     writer = df.write.mode("overwrite")
