@@ -54,7 +54,15 @@ def order_facts(
         .join(cities, "customer_id", "left")
         .withColumn("delivery_minutes", F.when(is_delivered(), delivery_minutes()).cast("bigint"))
         .select(
-            *orders.columns,
+            "order_id",
+            "customer_id",
+            "restaurant_id",
+            "partner_id",
+            "order_time",
+            "delivered_time",
+            "status",
+            "order_amount",
+            "delivery_fee",
             "delivery_minutes",
             (F.col("delivery_minutes") > late_minutes).alias("late"),
             "customer_city",
@@ -78,7 +86,8 @@ s AS (SELECT order_id, {mean_sql('SUM(customer_rating)', 'COUNT(customer_rating)
       FROM (SELECT DISTINCT rating_id, order_id, customer_rating FROM cra) GROUP BY order_id),
 c AS (SELECT customer_id, MIN(city) AS customer_city FROM cc GROUP BY customer_id),
 r AS (SELECT DISTINCT restaurant_id, restaurant_name, cuisine_type, city AS restaurant_city FROM cr)
-SELECT o.*, delivery_minutes > 45 AS late, customer_city, restaurant_name, cuisine_type, restaurant_city,
+SELECT o.order_id, o.customer_id, o.restaurant_id, o.partner_id, order_time, delivered_time, status, order_amount, delivery_fee,
+       delivery_minutes, delivery_minutes > 45 AS late, customer_city, restaurant_name, cuisine_type, restaurant_city,
        vehicle_type, avg_rating
 FROM o LEFT JOIN c ON o.customer_id = c.customer_id LEFT JOIN r ON o.restaurant_id = r.restaurant_id
 LEFT JOIN delivery_partners p ON o.partner_id = p.partner_id LEFT JOIN s ON o.order_id = s.order_id"""

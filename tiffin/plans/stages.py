@@ -17,7 +17,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from tiffin.operators import cleaning, features, order_facts, quality, reconciliation
+from tiffin.operators import (
+    cancellations,
+    cash_effect,
+    churn_model,
+    churn_paths,
+    cleaning,
+    cohorts,
+    complaint_terms,
+    courier_overlap,
+    delay_causes,
+    delays,
+    delivery_promise,
+    features,
+    feedback,
+    order_facts,
+    partners,
+    people,
+    punctuality,
+    quality,
+    reach,
+    reconciliation,
+    retention,
+    revenue,
+    scorecards,
+    similar_restaurants,
+    supply,
+    survival,
+)
 from tiffin.operators.cleaning import CLEANING_STEPS, tracked_cleaning
 from tiffin.plans.inputs import cleaned_tables, typed_tables
 from tiffin.sources.schemas import TABLE_NAMES, TYPED_SCHEMAS
@@ -67,7 +94,7 @@ class CompletedOutputs:
         self.spark = spark
         self.source = source
         self.folder = f"{store}/completed"
-        spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(f"{self.folder}/start")
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(f"{self.folder}/start")
 
     def complete(self, group: str | None = None) -> set[str]:
         rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*")
@@ -347,10 +374,8 @@ def service_recovery_credits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(earned.schema).parquet(path)
 
 
-def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Functions that build every report over cleaned tables ``t`` and the feature table ``behaviour``."""
-    from tiffin.operators import cancellations, delays, feedback, partners, reach, retention, revenue, scorecards
-
+def _reports_over(typed: Tables, t: Tables, behaviour: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that build every report over typed and cleaned tables and the feature table ``behaviour``."""
     o, c, r, p, pay, rat, b = t.orders, t.customers, t.restaurants, t.partners, t.payments, t.ratings, t.behavior
     return {
         "slowest_restaurants": lambda: delays.slowest_restaurants(o, r),
@@ -403,6 +428,23 @@ def _reports_over(t: Tables, behaviour: DataFrame) -> dict[str, Callable[[], Dat
         "approx_active_customers_monthly": lambda: reach.approx_active_customers_monthly(o),
         "out_of_range_ratings": lambda: quality.out_of_range(r, "rating"),
         "distinct_customer_cities": lambda: quality.distinct_values(c, "city"),
+        "customer_retention_cohorts": lambda: cohorts.customer_retention_cohorts(o),
+        "repeat_within_30_days": lambda: cohorts.repeat_customers(typed.orders, days=30),
+        "courier_hourly_load": lambda: supply.courier_hourly_load(o, p),
+        "city_cuisine_mix": lambda: supply.city_cuisine_mix(o, c, r),
+        "restaurant_rating_gap": lambda: supply.restaurant_rating_gap(r, o, rat),
+        "reconcile_payments": lambda: reconciliation.reconcile_payments(typed.orders, typed.payments),
+        "delivery_time_model": lambda: delivery_promise.predict_delivery_minutes(o, p),
+        "churn_propensity_model": lambda: churn_model.churn_propensity(c, o, rat),
+        "delay_causes": lambda: delay_causes.delay_causes(delay_causes.delivery_cells(o, c, r, p)),
+        "courier_orders_at_once": lambda: courier_overlap.orders_at_once(o),
+        "punctuality_shifts": lambda: punctuality.punctuality_shifts(o),
+        "link_customer_ids": lambda: people.link_customer_ids(c),
+        "customer_survival": lambda: survival.customer_survival(o),
+        "churn_paths": lambda: churn_paths.churn_paths(o, typed.ratings),
+        "complaint_terms": lambda: complaint_terms.complaint_terms(typed.ratings),
+        "similar_restaurants": lambda: similar_restaurants.similar_restaurants(o),
+        "cod_cancellation_effect": lambda: cash_effect.cod_cancellation_effect(o, typed.restaurants, typed.payments),
     }
 
 
@@ -430,7 +472,7 @@ def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     behaviour = spark.read.parquet(bpath)
     outputs.append(("features", "customer_behaviour", bpath))
     writes = {}
-    for name, build in _reports_over(clean, behaviour).items():
+    for name, build in _reports_over(typed, clean, behaviour).items():
         path = f"{root}/reports/{name}"
         writes[path] = lambda b=build, p=path: b().write.mode("overwrite").parquet(p)
         outputs.append(("report", name, path))
