@@ -77,6 +77,18 @@ def token_ids(text: str) -> list[int]:
     return [*known["tokenizer"].encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_ids_of_random_texts_equal_the_tokenizers():
+    """Letters that change when lower-cased, combining marks and punctuation in any order."""
+    from tiffin.llm.tokens import encoder, tokenizer_json
+
+    rng = random.Random(11)
+    letters = "aAbzé\u0130\u0131\u1e9eßΣς\u0301\u0307\u0345_-.,!?'\"()#@/0 9 \u00a0\u2014\uac00\u1100\u1161字"
+    chosen = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000)]
+    ids, counts = encoder(tokenizer_json()).encode([x.encode() for x in chosen])
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert [x for x, y in zip(chosen, found, strict=True) if token_ids(x) != y] == []
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packed_ids_come_back(bits):
     values = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)

@@ -73,6 +73,7 @@ class Encoder:
         letters = string.ascii_lowercase + "\u00e9\u00df"
         self.joins_letters = self._plain(letters) == self._whole(letters)
         self.specials = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters: dict[str, bool] = {}
         self.cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +93,19 @@ class Encoder:
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(self.closing)
         text = stem.decode()
-        if text and stem != word and text[-1].isalpha():
+        # A letter may end in a combining mark once it is normalised, which would join the punctuation.
+        if text and stem != word and text[-1].isalpha() and self._stays_letter(text[-1]):
             return self._known(stem) + self._known(word[len(stem) :])
         text = word.decode()
         if self.joins_letters and text.isalpha() and text == text.lower() and is_normalized("NFC", text):
             return self._plain(text)
         return self._whole(text)
 
+    def _stays_letter(self, letter: str) -> bool:
+        if letter not in self.letters:
+            self.letters[letter] = self.tokenizer.normalizer.normalize_str(letter)[-1:].isalpha()
+        return self.letters[letter]
+
     def _known(self, word: bytes) -> bytes:
         if word not in self.cache:
             self.cache[word] = self._word(word)
