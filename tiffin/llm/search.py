@@ -4,7 +4,8 @@ Vectors are cut into slices of components, and every slice is scored by itself.
 First, the best partial scores of each slice give a few candidates per query,
 whose true scores set a safe cutoff: a vector that beats it must reach an equal
 share of it in some slice. Second, the slices report every vector that reaches
-the share. Third, the reported vectors are scored in full.
+the share. Third, the other slices' scores are added for the reported vectors
+only, where the vector lies, and the best of each block are compared.
 
 Equal vectors are searched once, with as many of their ids as a result can need.
 Queries meet vectors in blocks, never row by row.
@@ -19,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiffin.llm.storage import stored
+
 SLICES = 2
 BLOCK = 2048
-_BLOCKS = "block long, ids binary, parts binary, width int"
-_PARTS = "query long, slice int, vector long, partial long"
+_BLOCKS = "ids binary, parts binary"
+_SCORES = "query long, vector long, score long"
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
@@ -48,73 +51,54 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _packed(vectors: DataFrame, width: int, columns: list[str]) -> DataFrame:
-    """Rows (id, values, ...) as blocks of binary matrices; ``columns`` are put before the values."""
+    """Rows (id, values, ...) as blocks of binary matrices, stored; ``columns`` are put before the values."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, len(batch), BLOCK):
                 part = batch.slice(start, BLOCK)
                 extra = [part.column(c).to_numpy(zero_copy_only=False)[:, None] for c in columns]
                 held = np.hstack([*extra, _matrix(part.column("values").to_pylist(), width)]).astype(np.int64)
                 ids = part.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {"block": [number], "ids": [ids.tobytes()], "parts": [held.tobytes()], "width": pa.array([held.shape[1]], pa.int32())}
-                )
-                number += 1
+                yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "parts": [held.tobytes()]})
+
+    return stored(vectors.select("id", *columns, "values").mapInArrow(pack, _BLOCKS), "vector-blocks")
 
-    return vectors.select("id", *columns, "values").mapInArrow(pack, _BLOCKS)
 
+def _best_scores(asked: DataFrame, held: DataFrame, best: int, cuts: np.ndarray, shared: bool) -> DataFrame:
+    """Exact scores of the ``best`` vectors per query and block, among those that stand out in some slice.
 
-def _partial_scores(queries: DataFrame, vectors: DataFrame, width: int, best: int, slices: int) -> DataFrame:
-    """Partial scores per query and slice: the ``best`` of each block, or all that reach the query's ``share``."""
-    columns = ["share"] if "share" in queries.columns else []
-    spread = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Few partitions of queries, since each meets every partition of vectors.
-    asked = _packed(queries.coalesce(max(1, spread // 16)), width, columns).select(F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"))
-    held = _packed(vectors, width, []).select("ids", "parts")
+    These are the ``best`` of each slice or, if the queries have a ``shared`` cutoff
+    as their first value, all that reach it. Equal scores at the end all stay.
+    """
+    asked = asked.select(F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"))
     # Every block of vectors meets every block of queries: the search itself, thousands of scores per row.
-    met = held.repartition(spread).join(asked, how="cross")
-    cuts = np.linspace(0, width, min(slices, max(width, 1)) + 1).astype(int)
+    met = held.join(asked, how="cross")
+    none = np.iinfo(np.int64).min
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (x for batch in batches for i in range(len(batch)) for x in batch.slice(i, 1).to_pylist()):
             q_ids, ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "ids"))
             q = np.frombuffer(row["q_parts"], np.int64).reshape(len(q_ids), -1)
             v = np.frombuffer(row["parts"], np.int64).reshape(len(ids), -1)
-            share, q = (q[:, 0], q[:, 1:]) if columns else (None, q)
-            for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            share, q = (q[:, :1], q[:, 1:]) if shared else (None, q)
+            scores = np.zeros((len(q_ids), len(ids)), np.int64)
+            stands_out = np.zeros(scores.shape, bool)
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 partial = _products(q[:, a:b], v[:, a:b])
-                if columns:
-                    i, j = np.nonzero(partial >= share[:, None])
-                else:
-                    top = np.argpartition(-partial, min(best, len(ids)) - 1, axis=1)[:, :best]
-                    i, j = np.repeat(np.arange(len(q_ids)), top.shape[1]), top.reshape(-1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(q_ids[i]),
-                        pa.array(np.full(len(i), number, np.int32)),
-                        pa.array(ids[j]),
-                        pa.array(partial[i, j]),
-                    ],
-                    names=["query", "slice", "vector", "partial"],
-                )
-
-    return met.mapInArrow(score, _PARTS)
-
-
-def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Full scores of (query, vector) pairs."""
-    product = F.aggregate(
-        F.zip_with("asked", "values", lambda x, y: F.coalesce(x * y, F.lit(0).cast("long"))),
-        F.lit(0).cast("long"),
-        lambda total, x: total + x,
-    )
-    asked = queries.select(F.col("id").alias("query"), F.col("values").alias("asked"))
-    held = vectors.select(F.col("id").alias("vector"), "values")
-    return pairs.join(held, "vector").join(asked, "query").select("query", "vector", product.alias("score"))
+                stands_out |= partial >= (share if shared else _least(partial, best))
+                scores += partial
+            scores[~stands_out] = none
+            i, j = np.nonzero(stands_out & (scores >= _least(scores, best)))
+            yield pa.RecordBatch.from_pydict({"query": q_ids[i], "vector": ids[j], "score": scores[i, j]})
+
+    return met.mapInArrow(score, _SCORES)
+
+
+def _least(scores: np.ndarray, best: int) -> np.ndarray:
+    """The last of each row's ``best`` scores."""
+    at = max(scores.shape[1] - best, 0)
+    return np.partition(scores, at, axis=1)[:, at : at + 1]
 
 
 def _ranked(rows: DataFrame, by: list[str], order: list[Column], most: int) -> DataFrame:
@@ -133,20 +117,22 @@ def best_products(rows: DataFrame, is_query: Column, k: int = 10, slices: int =
     width = rows.agg(F.max(F.size("values"))).first()[0] or 0
     most = k + 1  # one may be the query itself
     alike = _ranked(rows, ["values"], [F.col("vec_id")], most)
-    vectors = alike.groupBy("values").agg(F.min("vec_id").alias("id"), F.collect_list("vec_id").alias("ids")).persist()
+    vectors = alike.groupBy("values").agg(F.min("vec_id").alias("id"), F.collect_list("vec_id").alias("ids"))
+    vectors = stored(vectors, "different-vectors")
     asking = rows.where("asks")
-    queries = asking.groupBy("values").agg(F.min("vec_id").alias("id")).persist()
+    queries = stored(asking.groupBy("values").agg(F.min("vec_id").alias("id")), "queries")
+    cuts = np.linspace(0, width, min(slices, max(width, 1)) + 1).astype(int)
+    # Full blocks: each of the queries' meets each of the vectors'.
+    parts = max(1, queries.count() // BLOCK)
+    held = _packed(vectors.coalesce(max(1, vectors.count() // BLOCK)), width, [])
 
-    first = _partial_scores(queries, vectors, width, most, slices)
-    first = _ranked(first, ["query", "slice"], [F.desc("partial")], most).select("query", "vector").distinct()
-    known = _ranked(_scored(first, queries, vectors), ["query"], [F.desc("score")], most)
+    known = _ranked(_best_scores(_packed(queries.coalesce(parts), width, []), held, most, cuts, False), ["query"], [F.desc("score")], most)
     # With fewer vectors than that, every one is needed.
     cutoff = known.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    parts = min(slices, max(width, 1))
-    share = F.when(F.col("n") == most, F.ceil(F.col("least") / parts)).otherwise(F.lit(-(2**62)))
+    share = F.when(F.col("n") == most, F.ceil(F.col("least") / (len(cuts) - 1))).otherwise(F.lit(-(2**62)))
     cut = queries.join(cutoff, F.col("id") == F.col("query")).select("id", "values", share.alias("share"))
-    found = _partial_scores(cut, vectors, width, most, slices).select("query", "vector").distinct()
-    scored = _ranked(_scored(found, queries, vectors), ["query"], [F.desc("score"), F.col("vector")], most)
+    found = _best_scores(_packed(cut.coalesce(parts), width, ["share"]), held, most, cuts, True)
+    scored = _ranked(found, ["query"], [F.desc("score"), F.col("vector")], most)
 
     whole = scored.join(vectors.select(F.col("id").alias("vector"), "ids"), "vector")
     whole = _ranked(whole.select("query", "score", F.explode("ids").alias("vec_id")), ["query"], [F.desc("score"), F.col("vec_id")], most)
