@@ -233,7 +233,7 @@ def test_fitted_counts_are_not_negative_and_fit():
 
 def test_language_model_counts_and_beats_its_base(documents, nothing):
     learns = F.col("doc_id") % 3 != 0
-    found = {r.doc_id: r for r in language_model.interpolated_scores(documents, learns, F.col("doc_id") % 3 == 1).collect()}
+    found = {r.doc_id: r for r in language_model.interpolated_scores(documents, learns).collect()}
     tokens = {i: [*spaced(x), None] for i, x in ids().items()}
     counts = Counter(x for i, own in tokens.items() if i % 3 for x in own)
     total, size = sum(counts.values()), sum(counts.values()) + len(counts) + 1
@@ -242,7 +242,7 @@ def test_language_model_counts_and_beats_its_base(documents, nothing):
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert found[i].base_score == pytest.approx(base)
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
-    assert language_model.interpolated_scores(nothing, learns, learns).count() == 0
+    assert language_model.interpolated_scores(nothing, learns).count() == 0
 
 
 def test_classifier_tells_held_out_texts_apart(spark, nothing):
@@ -261,6 +261,27 @@ def test_classifier_tells_held_out_texts_apart(spark, nothing):
     assert quality.score(table, quality.train(table.limit(0))).count() == 402
 
 
+def test_factorisation_machine_equals_a_sum_over_pairs():
+    """Also with metadata, known and unknown."""
+    import pyarrow as pa
+
+    from tiffin.llm.words import word_blocks
+
+    machine = quality.FactorisationMachine(("size",))
+    machine.weights[:, 0] = np.random.default_rng(1).normal(0, 1, len(machine.weights))
+    rows = pa.RecordBatch.from_pydict({"text": ["some words and some more", "", None, "A b! 7"], "size": [24.0, None, 0.0, float("nan")]})
+    ((rows, found),) = word_blocks(iter([rows]))
+    x = quality.features(found, quality.metadata_ranges(rows, machine.metadata))
+    for i, score in enumerate(machine.judge(rows, found)):
+        part = slice(x.first[i], x.first[i + 1])
+        weights, values = machine.weights[x.ids[part]].astype(float), x.values[part].astype(float)
+        margin = machine.bias + weights[:, 0] @ values
+        for a in range(len(values)):
+            for b in range(a):
+                margin += weights[a, 1:] @ weights[b, 1:] * values[a] * values[b]
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
+
+
 def test_repeated_passages_equal_a_plain_scan(documents, nothing):
     seen, expected = set(), {}
     for i, text in sorted(ids().items()):

@@ -21,8 +21,8 @@ from tiffin.llm.storage import stored
 from tiffin.llm.words import ALPHANUMERIC, text_bytes, word_blocks, words
 
 WINDOW = 10
-#: Item text that one automaton may hold; a larger benchmark takes a pass over the documents for each part.
-PART_BYTES = 16 << 20
+#: Item text that one automaton may hold, in some 300 MB; a larger benchmark takes a pass over the documents for each part.
+PART_BYTES = 2 << 20
 MATCHES = "doc_id long, n_words long, spans array<struct<start:long,end:long,first:long,last:long>>, items array<string>"
 
 
@@ -204,17 +204,17 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = W
     """
     found = benchmark_matches(documents, benchmark, window).where(F.size("spans") > 0)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start) / F.col("n_words")
-    found = stored(found.select("doc_id", F.col("spans").alias("__spans"), covered.alias("__covered")), "benchmark-spans")
+    found = stored(found.select("doc_id", "spans", covered.alias("covered")), "benchmark-spans")
     among, others = split_by_ids(documents, found)
-    joined = among.join(found.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
-    kept = joined.where(F.coalesce(F.col("__covered"), F.lit(0.0)) <= most)
-    kept = kept.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.expr(_CUT)))
-    return others.unionAll(kept.select(documents.columns))
+    joined = among.select(F.struct("*").alias("document"), "doc_id", "text").join(found, "doc_id", "left")
+    kept = joined.where(F.coalesce("covered", F.lit(0.0)) <= most)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.expr(_CUT))
+    return others.unionAll(kept.select(F.col("document").withField("text", text).alias("document")).select("document.*"))
 
 
 #: The text before, between and after the spans; byte positions, so the cuts are made on UTF-8.
 _CUT = """
-decode(aggregate(__spans, named_struct('text', cast('' AS binary), 'at', 0L), (done, x) -> named_struct(
+decode(aggregate(spans, named_struct('text', cast('' AS binary), 'at', 0L), (done, x) -> named_struct(
   'text', concat(done.text, substring(cast(text AS binary), cast(done.at + 1 AS int), cast(x.first - done.at AS int)),
     cast('\\n' AS binary)), 'at', x.last),
   done -> concat(done.text, substring(cast(text AS binary), cast(done.at + 1 AS int)))), 'UTF-8')

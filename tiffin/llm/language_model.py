@@ -61,17 +61,15 @@ class _Chunk:
         self.pairs, self.pair = np.unique(pairs, return_inverse=True)
 
 
-def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
+def profiles(documents: DataFrame, learns: Column) -> DataFrame:
     """What each document's score needs besides corpus totals and weights, and summaries that hold these.
 
-    Counts come from documents where ``learns``; where ``weighs`` too, documents
-    are held against the counts of all others to learn the weights from.
+    Counts come from documents where ``learns``. Each of these is also held against
+    the counts of all others, to learn the weights from.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(2 * buckets)).cast("int")
-    dealt = documents.select(
-        chunk.alias("chunk"), "doc_id", "text", learns.alias("learns"), (learns & weighs).alias("weighs")
-    )
+    dealt = documents.select(chunk.alias("chunk"), "doc_id", "text", learns.alias("learns"))
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         chunk, out = _Chunk(rows), []
@@ -109,9 +107,9 @@ def profiles(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
         of_word, of_before, of_pair = word[chunk.word], word[chunk.before], pair[chunk.pair]
         texts = len(chunk.counts)
         codes, times, ends = _by_text(chunk.text, _codes(of_word, of_before, of_pair), texts)
-        weighs = rows.column("weighs").to_numpy()[chunk.text]
+        learned = rows.column("learns").to_numpy()[chunk.text]
         others = [
-            total[weighs] - _own_counts(chunk.text[weighs], ids[weighs])
+            total[learned] - _own_counts(chunk.text[learned], ids[learned])
             for total, ids in ((of_word, chunk.word), (of_before, chunk.before), (of_pair, chunk.pair))
         ]
         # The word before counts as often as it occurs, as in the corpus.
@@ -176,14 +174,14 @@ def _ratios(codes: np.ndarray, size: int) -> np.ndarray:
     return np.where(place == CODES - 1, 0.0, np.exp2(-place / STEPS) * size)
 
 
-def interpolated_scores(documents: DataFrame, learns: Column, weighs: Column) -> DataFrame:
+def interpolated_scores(documents: DataFrame, learns: Column) -> DataFrame:
     """log10 probabilities of whole texts under the model, and under word counts with one added to each.
 
     Words are cut at ASCII white space, with A-Z lower-cased; the end of a text
     counts as a token, so empty and null texts have one. ``doc_id`` is unique;
     other columns are ignored.
     """
-    known = stored(profiles(documents, learns, weighs), "profiles")
+    known = stored(profiles(documents, learns), "profiles")
     summaries = known.where("summary")
     totals = summaries.agg(F.sum("vocabulary"), F.sum("tokens")).first()
     vocabulary, tokens = (x or 0 for x in totals)
@@ -219,9 +217,9 @@ def interpolated_scores(documents: DataFrame, learns: Column, weighs: Column) ->
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Model scores of all documents; a seventh is held out from learning, and another sets the weights."""
+    """Model scores of all documents; a seventh is held out from learning."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 7
-    scored = interpolated_scores(spark.read.parquet(f"{folder}/documents.parquet"), fold != 2, fold == 3)
+    scored = interpolated_scores(spark.read.parquet(f"{folder}/documents.parquet"), fold != 2)
     return scored.select(
         "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -24,12 +24,13 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
     in the first part. ``ids`` is read once for this, so it should be a stored table.
     """
     slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(BITS))
-    block, bit = F.floor(slot / _BLOCK).alias("__block"), (slot % _BLOCK).alias("__bit")
-    marks = ids.select(block, bit).groupBy("__block").agg(F.bitmap_construct_agg("__bit").alias("__bits"))
-    looked_up = documents.withColumns({"__block": block, "__bit": bit}).join(F.broadcast(marks), "__block", "left")
-    byte = F.conv(F.hex(F.expr("substring(__bits, cast(__bit div 8 AS int) + 1, 1)")), 16, 10).cast("long")
-    marked = F.coalesce(F.getbit(byte, (F.col("__bit") % 8).cast("int")) == 1, F.lit(False))
-    return looked_up.where(marked).select(documents.columns), looked_up.where(~marked).select(documents.columns)
+    block, bit = F.floor(slot / _BLOCK).alias("block"), (slot % _BLOCK).alias("bit")
+    marks = ids.select(block, bit).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    # Whole rows are kept as one column, so that no column of theirs can clash.
+    looked_up = documents.select(F.struct("*").alias("document"), block, bit).join(F.broadcast(marks), "block", "left")
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 AS int) + 1, 1)")), 16, 10).cast("long")
+    marked = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    return looked_up.where(marked).select("document.*"), looked_up.where(~marked).select("document.*")
 
 
 def with_unique_ids(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,12 +44,14 @@ def with_unique_ids(documents: DataFrame, operator: Callable[[DataFrame], DataFr
         return operator(documents)
     largest = documents.agg(F.max("doc_id")).first()[0]
     among, others = split_by_ids(documents, repeated)
-    among = stored(among.withColumn("__row", F.monotonically_increasing_id()), "rows-of-repeated-ids")
-    first = among.groupBy("doc_id").agg(F.min(F.struct(F.xxhash64("text").alias("text"), "__row")).alias("first"))
-    further = among.select("__row", F.col("doc_id").alias("__given")).join(first.select("first.__row"), "__row", "left_anti")
-    further = stored(further.withColumn("__new", F.col("__row") + F.lit(largest).cast("long") + 1), "further-rows")
-    renamed = among.join(further.select("__row", "__new"), "__row", "left").withColumn("doc_id", F.coalesce("__new", "doc_id"))
-    result = operator(others.unionAll(renamed.select(documents.columns)))
-    given = further.select(F.col("__new").alias("__id"), "__given")
-    back = result.join(given, F.col("doc_id") == F.col("__id"), "left").withColumn("doc_id", F.coalesce("__given", "doc_id"))
-    return back.select(result.columns)
+    among = among.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    among = stored(among, "rows-of-repeated-ids")
+    order = F.struct(F.xxhash64("document.text").alias("text"), "row")
+    first = among.groupBy("document.doc_id").agg(F.min(order).alias("first")).select("first.row")
+    further = among.select("row", F.col("document.doc_id").alias("given")).join(first, "row", "left_anti")
+    further = stored(further.withColumn("new", F.col("row") + F.lit(largest).cast("long") + 1), "further-rows")
+    renamed = among.join(further.select("row", "new"), "row", "left")
+    renamed = renamed.select(F.col("document").withField("doc_id", F.coalesce("new", "document.doc_id")).alias("document"))
+    result = operator(others.unionAll(renamed.select("document.*")))
+    back = result.select(F.struct("*").alias("result"), F.col("doc_id").alias("new")).join(further.select("new", "given"), "new", "left")
+    return back.select(F.col("result").withField("doc_id", F.coalesce("given", "result.doc_id")).alias("result")).select("result.*")

@@ -21,6 +21,7 @@ from tiffin.llm.words import FOLDED, Words, word_blocks
 
 WORD_FEATURES = 1 << 16
 RANGES = 16
+STATISTICS = 7
 FACTORS = 8
 #: Labelled documents that the machine learns from, at most; more hardly change it.
 SAMPLE = 20_000
@@ -62,8 +63,18 @@ def _statistics(found: Words, repeated: np.ndarray) -> np.ndarray:
     return np.clip(np.stack(columns, axis=1), 0, 1)
 
 
-def features(found: Words) -> Features:
-    """Hashed words, weighted by their logarithmic counts to a norm of 1, and ranges of the statistics."""
+def metadata_ranges(rows: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
+    """The range in which each numeric column's value lies, by its logarithm; the last is for unknown values."""
+    out = np.full((len(rows), len(columns)), RANGES - 1)
+    for i, column in enumerate(columns):
+        values = rows.column(column).cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+        known = np.isfinite(values)
+        out[known, i] = np.minimum(np.log1p(np.maximum(values[known], 0)), RANGES - 2)
+    return out
+
+
+def features(found: Words, metadata: np.ndarray | None = None) -> Features:
+    """Hashed words, weighted by their logarithmic counts to a norm of 1, and ranges of statistics and ``metadata``."""
     texts = len(found.first) - 1
     slot = (found.hashes % np.uint64(WORD_FEATURES)).astype(np.int64)
     keys, counts = np.unique(found.texts * WORD_FEATURES + slot, return_counts=True)
@@ -72,8 +83,10 @@ def features(found: Words) -> Features:
     stats = _statistics(found, found.counts - distinct)
     weight = 1 + np.log(counts)
     norm = np.sqrt(np.bincount(text, weight**2, texts))
-    kinds = stats.shape[1]
-    ranges = WORD_FEATURES + np.arange(kinds) * RANGES + np.minimum(np.sqrt(stats) * RANGES, RANGES - 1).astype(np.int64)
+    ranges = np.minimum(np.sqrt(stats) * RANGES, RANGES - 1).astype(np.int64)
+    ranges = ranges if metadata is None else np.hstack([ranges, metadata])
+    kinds = ranges.shape[1]
+    ranges = WORD_FEATURES + np.arange(kinds) * RANGES + ranges
     rows = np.concatenate([text, np.repeat(np.arange(texts), kinds)])
     order = np.argsort(rows, kind="stable")
     ids = np.concatenate([slot, ranges.reshape(-1)])[order]
@@ -87,14 +100,23 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 class FactorisationMachine:
-    """Probability of label 1 from linear weights and pairwise factors."""
+    """Probability of label 1 from linear weights and pairwise factors.
 
-    def __init__(self, size: int = WORD_FEATURES + RANGES * 7, factors: int = FACTORS, seed: int = 0):
+    ``metadata`` names numeric columns of the documents that count as features too.
+    """
+
+    def __init__(self, metadata: tuple[str, ...] = (), factors: int = FACTORS, seed: int = 0):
+        self.metadata = metadata
+        size = WORD_FEATURES + RANGES * (STATISTICS + len(metadata))
         # Column 0 is the linear weight, the others are the factors.
         self.weights = np.random.default_rng(seed).normal(0, 0.05, (size, factors + 1)).astype(np.float32)
         self.weights[:, 0] = 0
         self.bias = 0.0
 
+    def judge(self, rows: pa.RecordBatch, found: Words) -> np.ndarray:
+        """Scores of documents and their words."""
+        return self.scores(features(found, metadata_ranges(rows, self.metadata)))
+
     def _sums(self, x: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms = self.weights[x.ids] * x.values[:, None]
         sums = np.add.reduceat(terms, x.first[:-1], axis=0)
@@ -133,23 +155,23 @@ def take(x: Features, rows: np.ndarray) -> Features:
     return Features(x.ids[at], x.values[at], first)
 
 
-def train(labelled: DataFrame) -> FactorisationMachine:
-    """Learn from (text, quality) rows with labels 0 and 1; without any row, every score is near 0.5.
+def train(labelled: DataFrame, metadata: tuple[str, ...] = ()) -> FactorisationMachine:
+    """Learn from (text, quality, metadata) rows with labels 0 and 1; without any row, every score is near 0.5.
 
     Their features meet on one machine, so their number has to be bounded.
     """
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in word_blocks(batches):
-            x = features(found)
+            x = features(found, metadata_ranges(rows, metadata))
             parts = [np.split(v, x.first[1:-1]) for v in (x.ids.astype(np.int32), x.values)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("quality"), *(pa.array([p.tobytes() for p in v], pa.binary()) for v in parts)],
                 names=["quality", "ids", "values"],
             )
 
-    rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).mapInArrow(prepare, "quality int, ids binary, values binary").toArrow()
-    machine = FactorisationMachine()
+    rows = labelled.select("text", *metadata, F.col("quality").cast("int").alias("quality")).mapInArrow(prepare, "quality int, ids binary, values binary").toArrow()
+    machine = FactorisationMachine(metadata)
     if len(rows):
         ids = [np.frombuffer(x, np.int32) for x in rows["ids"].to_pylist()]
         values = np.concatenate([np.frombuffer(x, np.float32) for x in rows["values"].to_pylist()])
@@ -164,10 +186,10 @@ def score(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in word_blocks(batches):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").cast(pa.int64()), pa.array(machine.scores(features(found)))], names=["doc_id", "score"]
+                [rows.column("doc_id").cast(pa.int64()), pa.array(machine.judge(rows, found))], names=["doc_id", "score"]
             )
 
-    return documents.select("doc_id", "text").mapInArrow(apply, "doc_id long, score double")
+    return documents.select("doc_id", "text", *machine.metadata).mapInArrow(apply, "doc_id long, score double")
 
 
 def keep_good(documents: DataFrame, machine: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
@@ -175,7 +197,7 @@ def keep_good(documents: DataFrame, machine: FactorisationMachine, threshold: fl
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in word_blocks(batches):
-            yield rows.filter(pa.array(machine.scores(features(found)) >= threshold))
+            yield rows.filter(pa.array(machine.judge(rows, found) >= threshold))
 
     return documents.mapInArrow(keep, documents.schema)
 
@@ -185,7 +207,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def trained_on(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
+def trained_on(
+    documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, metadata: tuple[str, ...] = ()
+) -> FactorisationMachine:
     """A machine trained on labelled documents that aren't held out, or on about ``sample`` of them.
 
     The sample is drawn from the labels by a hash of their ids. It is small enough
@@ -193,12 +217,12 @@ def trained_on(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     share = min(1.0, sample / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return train(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < max(1, int(share * (1 << 40))))
+    return train(documents.select("doc_id", "text", *metadata).join(F.broadcast(drawn), "doc_id"), metadata)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document and the resulting decision."""
     documents, labels = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("documents", "labels"))
-    scored = score(documents, trained_on(documents, labels))
+    scored = score(documents, trained_on(documents, labels, metadata=("n_chars",)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -148,7 +148,9 @@ def _suffixes(documents: DataFrame, splitters: list[np.ndarray] | None) -> DataF
 def _splitters(documents: DataFrame, buckets: int) -> list[np.ndarray]:
     """Evenly spaced suffixes of a sample of documents."""
     count = documents.count()
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, 40 * buckets / max(count, 1))))
+    # Of a very large corpus, at least one in 2 ** 40.
+    share = max(1, int((1 << 40) * min(1.0, 40 * buckets / max(count, 1))))
+    drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share)
     suffixes = _suffixes(drawn, None)
     thinned = suffixes.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(4)) == 0).drop("bucket").toArrow()
     keys = [thinned.column(x).to_numpy() for x in KEYS]
@@ -202,7 +204,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     unsure = found.where("NOT repeated").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     among, _ = split_by_ids(documents.select("doc_id", "text"), found.where("NOT repeated"))
     texts = among.join(unsure, "doc_id")
-    leads = np.unique(splitters[0])
+    buckets = len(splitters[0]) + 1
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
@@ -212,7 +214,8 @@ def repeated_places(documents: DataFrame) -> DataFrame:
             keys = [x[order] for x in keys]
             # What repeats within these rows is decided here, and a common passage goes on once.
             again = np.concatenate([[False], (keys[0][1:] == keys[0][:-1]) & (keys[2][1:] == keys[2][:-1])])[: len(order)]
-            bucket = np.where(again, keys[3] % (len(leads) + 1), np.searchsorted(leads, keys[0])).astype(np.int32)
+            # Only equal passages have to meet, so a common beginning brings none together.
+            bucket = (np.where(again, keys[3], keys[2]) % buckets).astype(np.int32)
             keys[1] = again.astype(np.int64)
             yield pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(bucket)], names=[*KEYS, "bucket"])
 
@@ -223,7 +226,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
         same = np.concatenate([[False], (lead[1:] == lead[:-1]) & (digest[1:] == digest[:-1])]) | (again == 1)
         yield pa.RecordBatch.from_arrays([pa.array(doc_id[same]), pa.array(place[same])], names=["doc_id", "place"])
 
-    single = texts.mapInArrow(passages, SUFFIXES).repartitionById(len(leads) + 1, F.col("bucket"))
+    single = texts.mapInArrow(passages, SUFFIXES).repartitionById(buckets, F.col("bucket"))
     single = single.mapInArrow(repeated, "doc_id long, place long")
     every = found.where("repeated").select("doc_id", "place").unionAll(single)
     return every.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
@@ -240,11 +243,14 @@ def _cut(text: np.ndarray, runs: list[int] | None) -> tuple[np.ndarray, int]:
 
 
 def _by_places(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents with the ``__places`` of their repeated runs, and documents that surely have none."""
+    """Documents with the places of their repeated runs as last column, and documents that surely have none."""
     places = stored(repeated_places(documents), "places")
     among, others = split_by_ids(documents, places)
-    places = places.select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
-    return among.join(places, F.col("doc_id") == F.col("__id"), "left").drop("__id"), others
+    name = "places"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    joined = among.select(F.struct("*").alias("document"), "doc_id").join(places, "doc_id", "left")
+    return joined.select("document.*", F.col("places").alias(name)), others
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -259,7 +265,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
             data, offsets = text_bytes(rows.column("text"))
-            runs = rows.column("__places").to_pylist()
+            runs = rows.column(rows.num_columns - 1).to_pylist()
             kept = [_cut(data[a:b], x) for a, b, x in zip(offsets[:-1], offsets[1:], runs, strict=True)]
             size = np.diff(offsets)
             columns = size, size - np.array([len(x) for x, _ in kept], np.int64), np.array([n for _, n in kept], np.int64)
@@ -270,7 +276,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     def apply(rows: DataFrame) -> DataFrame:
         among, others = _by_places(rows)
-        every = others.withColumn("__places", F.lit(None).cast("array<long>")).unionAll(among)
+        every = others.withColumn("places", F.lit(None).cast("array<long>")).unionAll(among)
         return every.mapInArrow(cut, SPANS)
 
     return with_unique_ids(documents.select("doc_id", "text"), apply)
@@ -287,7 +293,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         for rows in row_blocks(batches):
             texts = [
                 text if runs is None else _cut(np.frombuffer(text.encode(), np.uint8), runs)[0].tobytes().decode(errors="ignore")
-                for text, runs in zip(rows.column("text").to_pylist(), rows.column("__places").to_pylist(), strict=True)
+                for text, runs in zip(rows.column("text").to_pylist(), rows.column(rows.num_columns - 1).to_pylist(), strict=True)
             ]
             names = rows.schema.names[:-1]
             columns = [pa.array(texts, pa.string()) if x == "text" else rows.column(x) for x in names]

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """URI of a new folder below ``spark.checkpoint.dir``.
+    """URI of a new folder in the shared one."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """URI of the folder that ``spark.checkpoint.dir`` names.
 
     A local session without that setting gets a temporary folder; on a cluster
     its absence is an error, since executors could not see each other's files.
@@ -23,16 +30,47 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     if "://" not in base and not base.startswith("file:"):
         base = f"file://{base}"
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    if _made:
+        _made[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: For each open ``temporary_tables``, the tables stored in it.
+_made: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Tables that are ``stored`` within are deleted at the end, so nothing may read them later."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            files, folder = _located(path)
+            files.delete_dir(folder)
+
+
+def resumed(make: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` if it was written completely, else the one that ``make`` returns, written there."""
+    if not is_complete(path):
+        with temporary_tables():
+            make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def is_complete(path: str) -> bool:
+    files, folder = _located(path)
+    return files.get_file_info(f"{folder}/_SUCCESS").type == fs.FileType.File
+
+
 def open_output(folder: str, name: str):
     """A binary output stream for a new file of a shared folder."""
     files, path = _located(folder)

@@ -106,6 +106,8 @@ def word_blocks(
     """Consecutive rows of ``batches`` with the words of their ``text`` column."""
     for rows in row_blocks(batches):
         yield rows, words(*text_bytes(rows.column("text")), letters, folded)
+    # A worker keeps its memory for the next task, which may be of another kind.
+    pa.default_memory_pool().release_unused()
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
