@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before kept, with all their columns,
-and its result is stored before the next begins, so a failure repeats one stage.
+Each stage takes the documents that the one before kept, with all their columns.
+Its result is stored before the next begins, so a run that stopped is taken up at
+the stage where it did. What a stage stored for itself is deleted at its end.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import decontamination, jaccard, packing, quality, repeats
-from tiffin.llm.storage import stored
+from tiffin.llm.storage import is_complete, resumed, shared_root
+from tiffin.sources.tables import input_state
 
 
 def _resized(documents: DataFrame) -> DataFrame:
-    """Documents with ``n_chars`` brought in line with their texts."""
+    """Documents with ``n_chars``, if they have it, brought in line with their texts."""
+    if "n_chars" not in documents.columns:
+        return documents
     kind = documents.schema["n_chars"].dataType
     return documents.withColumn("n_chars", F.length("text").cast(kind))
 
@@ -56,8 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    A run that stopped is taken up if the input files are the same; after one that
+    came to its end, all stages run anew.
+    """
+    state = input_state(spark, sf_dir, ["documents", "labels", "benchmark"])
+    paths = [f"{i}-{name.replace(' ', '-')}" for i, (name, _) in enumerate(STAGES)]
+    number = 0
+    while is_complete(f"{shared_root(spark)}/corpus-{state}/{number}/{paths[-1]}"):
+        number += 1
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for (_, stage), path in zip(STAGES, paths, strict=True):
+        make = lambda stage=stage, docs=docs: stage(spark, docs, sf_dir)
+        docs = resumed(make, spark, f"{shared_root(spark)}/corpus-{state}/{number}/{path}")
     return docs
