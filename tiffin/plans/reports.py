@@ -21,6 +21,7 @@ from tiffin.operators import (
     delay_causes as causes,
     delays,
     delivery_promise,
+    demand,
     feedback,
     features,
     partners,
@@ -415,6 +416,11 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return churn_model.churn_propensity(t.customers, t.orders, t.ratings)
 
 
+def order_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = typed_tables(spark, folder)
+    return demand.forecast_hourly_orders(t.orders, t.restaurants)
+
+
 def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     t = cleaned_tables(spark, folder)
     return delivery_promise.predict_delivery_minutes(t.orders, t.partners)

@@ -29,6 +29,7 @@ from tiffin.operators import (
     delay_causes,
     delays,
     delivery_promise,
+    demand,
     features,
     feedback,
     order_facts,
@@ -435,6 +436,7 @@ def _reports_over(typed: Tables, t: Tables, behaviour: DataFrame) -> dict[str, C
         "restaurant_rating_gap": lambda: supply.restaurant_rating_gap(r, o, rat),
         "reconcile_payments": lambda: reconciliation.reconcile_payments(typed.orders, typed.payments),
         "delivery_time_model": lambda: delivery_promise.predict_delivery_minutes(o, p),
+        "order_demand_forecast": lambda: demand.forecast_hourly_orders(typed.orders, typed.restaurants),
         "churn_propensity_model": lambda: churn_model.churn_propensity(c, o, rat),
         "delay_causes": lambda: delay_causes.delay_causes(delay_causes.delivery_cells(o, c, r, p)),
         "courier_orders_at_once": lambda: courier_overlap.orders_at_once(o),
