@@ -57,6 +57,22 @@ def test_run_stores_everything_and_reruns_only_what_is_missing(spark, own_store)
     assert part_times(kept) == stamp
 
 
+def test_a_stop_while_replacing_an_output_leaves_it_incomplete(spark, own_store):
+    def stop():
+        raise RuntimeError("stopped")
+
+    records = stages.completed_outputs(spark, data("sf0.001"))
+    with pytest.raises(RuntimeError):
+        records.write_group("some", {"a": stop})
+    assert records.complete() == set()
+    records.write_group("some", {"a": lambda: 1, "b": lambda: 2})
+    assert records.complete() == {"a", "b"}
+    with pytest.raises(RuntimeError):
+        records.write_group("some", {"a": stop}, force=True)
+    assert records.complete() == {"b"}
+    assert records.write_group("some", {"a": lambda: 3, "b": stop}) == [3]
+
+
 def test_results_follow_a_changed_input(spark, own_store, tmp_path):
     folder = str(tmp_path / "tables")
     os.makedirs(folder)

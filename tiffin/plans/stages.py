@@ -73,10 +73,11 @@ class CompletedOutputs:
     Outputs are written in groups (typed tables, cleaned tables, audit,
     features, reports).  Each group has one small record table under
     ``<store>/completed/<group>`` listing its outputs and whether each is
-    complete.  Before a group writes, its outputs are recorded as incomplete;
-    once every write has committed, as complete.  A stop in between leaves
-    them incomplete, so the next run writes them again.  The record folder is
-    created (empty) on first use, so a lookup never reads a missing path.
+    complete.  Before a group replaces outputs recorded as complete, they are
+    recorded as incomplete; once every write has committed, as complete.  What
+    a stop in between leaves isn't complete, so the next run writes it again.
+    The record folder is created (empty) on first use, so a lookup never reads
+    a missing path.
 
     A record counts only for the input it was made from: once any input file
     changes, everything derived from the older files is written again.
@@ -97,16 +98,23 @@ class CompletedOutputs:
         self.folder = f"{store}/completed"
         spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(f"{self.folder}/start")
 
-    def complete(self, group: str | None = None) -> set[str]:
-        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*")
-        rows = rows.where(F.col("complete") & (F.col("source") == self.source))
+    def _records(self, group: str | None = None) -> list:
+        """Records of complete outputs, those made from an earlier input included."""
+        rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/*").where("complete")
         if group:
             rows = rows.where(F.col("group_name") == group)
-        return {r.path for r in rows.select("path").collect()}
+        return rows.select("path", "source").collect()
+
+    def complete(self, group: str | None = None) -> set[str]:
+        return {r.path for r in self._records(group) if r.source == self.source}
 
     def _record(self, group: str, status: dict[str, bool]) -> None:
-        rows = [(path, complete, group, self.source) for path, complete in sorted(status.items())]
-        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/{group}")
+        # Literals make a plan of one small task; rows passed from Python take twice as long to write.
+        rows = [
+            F.struct(F.lit(path), F.lit(complete), F.lit(group), F.lit(self.source)) for path, complete in sorted(status.items())
+        ]
+        table = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)).alias(*self.SCHEMA.names))
+        table.write.mode("overwrite").parquet(f"{self.folder}/{group}")
 
     def write_group(self, group: str, writes: dict[str, object], force: bool = False) -> list:
         """Run ``writes`` (path -> function writing it) for the paths not yet
@@ -114,12 +122,14 @@ class CompletedOutputs:
 
         Returns the functions' results for the paths written, in order.
         """
-        done = self.complete(group)
+        records = self._records(group)
+        done = {r.path for r in records if r.source == self.source}
         pending = [p for p in writes if force or p not in done]
         if not pending:
             return []
         status = dict.fromkeys(done, True) | dict.fromkeys(pending, False)
-        self._record(group, status)
+        if not {r.path for r in records}.isdisjoint(pending):
+            self._record(group, status)
         results = _concurrently(self.spark, [writes[p] for p in pending])
         self._record(group, dict.fromkeys(status, True))
         return results
