@@ -1,8 +1,8 @@
 """WARC archives in which repeated payloads are stored once.
 
 Payload digests are shuffled without the payloads. The first page of each digest
-becomes a response record; pages with the same payload become revisit records
-that refer to it. Each record is a gzip member of its own, so archives can be
+becomes a response record and is archived where it was read; pages with the same
+payload become revisit records that refer to it. Each record is a gzip member of its own, so archives can be
 read from any record on.
 """
 
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.storage import open_input, open_output, shared_folder
+from tiffin.llm.lookup import split_by_ids
+from tiffin.llm.storage import open_input, open_output, shared_folder, stored
 
 #: Smaller payloads are stored again, since a revisit record would save nothing.
 LEAST_BYTES = 100
@@ -36,26 +37,33 @@ def with_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame
     """(page_id, url, html) with ``digest`` and, for later copies of a payload, the first copy's ``refers_to`` and ``refers_url``.
 
     A null html is an empty payload. Only digests and ids meet on a digest, and
-    each task passes on one row per digest to find the first.
+    each task passes on one row per digest to find the first. Of rows that repeat a
+    ``page_id``, those with the first copy of a payload all keep it.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     heads = pages.where(F.octet_length("html") >= least_bytes).select("page_id", "url", F.sha2(payload, 256).alias("digest"))
     first = heads.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies"))
     first = first.where("copies > 1").select("digest", "first")
     later = (
-        heads.select("page_id", "digest")
+        heads.select(F.col("page_id").alias("doc_id"), "digest")
+        .distinct()
         .join(first, "digest")
-        .where("page_id > first.page_id")
-        .select(F.col("page_id").alias("_id"), F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_url"))
+        .where("doc_id > first.page_id")
+        .select("doc_id", "digest", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_url"))
     )
-    found = pages.select("page_id", "url", "html").join(later, F.col("page_id") == F.col("_id"), "left").drop("_id")
+    later = stored(later, "revisits")
+    rows = pages.select(F.col("page_id").alias("doc_id"), "url", "html", F.sha2(payload, 256).alias("digest"))
+    among, others = split_by_ids(rows, later)
+    nothing = F.lit(None)
+    others = others.select("*", nothing.cast("long").alias("refers_to"), nothing.cast("string").alias("refers_url"))
+    found = among.join(later, ["doc_id", "digest"], "left").select(others.columns).unionAll(others)
     # A revisit's payload isn't written, only its digest and size.
     again = F.col("refers_to").isNotNull()
     return found.select(
-        "page_id",
+        F.col("doc_id").alias("page_id"),
         "url",
         F.when(~again, payload).alias("payload"),
-        F.sha2(payload, 256).alias("digest"),
+        "digest",
         F.octet_length(payload).cast("long").alias("size"),
         "refers_to",
         "refers_url",
