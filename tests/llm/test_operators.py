@@ -1,5 +1,6 @@
 """Corpus operators against plain versions of themselves, over small made-up rows with odd ones among them."""
 
+import hashlib
 import os
 import random
 import re
@@ -22,6 +23,7 @@ from tiffin.llm import (
     token_files,
     warc,
 )
+from tiffin.llm.keys import bucket_count
 from tiffin.llm.storage import shared_folder
 
 SCHEMA = "doc_id long, text string, places string, label int, __n int"
@@ -194,16 +196,27 @@ def test_shards_hold_equal_shares_and_mostly_stay(documents):
 def test_archives_come_back_with_revisits(spark):
     long, url = "é" * 80, "http://a.example/x y\r\nz"
     rows = [(3, url, long), (1, None, long), (2, url, "short"), (5, url, "short"), (4, url, None), (9, "", long), (6, url, "<p>\r\n\r\nWARC/1.1")]
+    rows += [(7, url, "<br>\n" * 400_000), (8, url, "<br>\n" * 400_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    pages = pages.withColumns({x: F.lit(0) for x in ("doc_id", "digest", "refers_to", "payload")})
     folder = shared_folder(spark, "test-warc")
     names = [r.archive for r in warc.write_archives(pages, folder).collect()]
     found = {r.page_id: r for r in warc.read_archives(spark, folder, names).collect()}
-    assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.refers_to} == {3: ("revisit", 1), 9: ("revisit", 1)}
+    assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.refers_to} == {3: ("revisit", 1), 8: ("revisit", 7), 9: ("revisit", 1)}
+    assert {i: r.payload_digest for i, r in found.items()} == {i: hashlib.sha256((x or "").encode()).hexdigest() for i, _, x in rows}
     assert {i: r.payload_bytes for i, r in found.items()} == {i: len((x or "").encode()) for i, _, x in rows}
     assert all(r.intact for r in found.values())
     assert warc.write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_repeated_pages_are_archived_as_often_as_they_occur(spark):
+    long, other = "a" * 200, "b" * 200
+    rows = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "u", long), (2, "u", other), (3, "u", other)]
+    found = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    kinds = Counter((r.page_id, r.digest == hashlib.sha256(long.encode()).hexdigest(), r.refers_to) for r in found)
+    assert kinds == {(1, True, None): 2, (2, True, 1): 2, (2, False, None): 1, (3, False, 2): 1}
+
+
 def test_sequences_have_no_gaps_and_hold_every_piece(documents, nothing):
     rows = packing.pack(documents, 128).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.length.groupby(rows.sequence_id).cumsum() - rows.length == rows.offset).all()
@@ -245,6 +258,35 @@ def test_language_model_counts_and_beats_its_base(documents, nothing):
     assert language_model.interpolated_scores(nothing, learns).count() == 0
 
 
+def test_language_model_scores_equal_a_plain_sum(documents, monkeypatch):
+    """With given weights and many small buckets."""
+    weights = np.linspace(0, 0.9, language_model.CLASSES)
+    monkeypatch.setattr(language_model, "mixture_weights", lambda *_: weights)
+    monkeypatch.setattr(language_model, "bucket_count", lambda x: bucket_count(x, 2000))
+    found = {r.doc_id: r.score for r in language_model.interpolated_scores(documents, F.col("doc_id") % 3 != 0).collect()}
+    tokens = {i: [None, *spaced(x), None] for i, x in ids().items()}
+    words = Counter(x for i, own in tokens.items() if i % 3 for x in own[1:])
+    pairs = Counter(x for i, own in tokens.items() if i % 3 for x in zip(own, own[1:]))
+    size = words.total() + len(words) + 1
+    for i, own in tokens.items():
+        score = 0
+        for before, word in zip(own, own[1:]):
+            weight = weights[int(np.ceil(np.log2(words[before] + 1)))]
+            score += np.log10((1 - weight) * (words[word] + 1) / size + weight * pairs[before, word] / max(words[before], 1))
+        assert found[i] == pytest.approx(score, abs=1e-6 * len(own))
+
+
+def test_learned_weight_makes_held_out_words_likeliest():
+    rng = np.random.default_rng(3)
+    codes, times, size = np.arange(0, language_model.SPAN * language_model.COARSE, 40), rng.integers(1, 900, 52), 1 << 40
+    kind = language_model.SPAN * language_model.COARSE * 5
+    codes[-1] = language_model.SPAN * language_model.COARSE - 1
+    ratio = np.where(codes == codes[-1], 0, np.exp2(40 - codes / language_model.COARSE))
+    grid = np.linspace(0.001, 0.999, 999)
+    best = grid[np.argmax([np.log(1 - w + w * ratio) @ times for w in grid])]
+    assert language_model.mixture_weights(codes + kind, times, size)[5] == pytest.approx(best, abs=0.002)
+
+
 def test_classifier_tells_held_out_texts_apart(spark, nothing):
     rng = random.Random(2)
     # Made up: good texts are plain words, poor ones shout or repeat themselves.

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.keys import bucket_starts, planes, unplanes
+from tiffin.llm.keys import bucket_count, bucket_starts, planes, unplanes
 from tiffin.llm.lookup import split_by_ids, with_unique_ids
 from tiffin.llm.storage import stored
 from tiffin.llm.words import Words, grams, mix, word_blocks
@@ -93,7 +93,7 @@ def _short(keys: np.ndarray) -> np.ndarray:
 
 def signatures(documents: DataFrame, copies: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Subsets of small sets and rare shingles of large ones, for all documents that could have a similar one."""
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(documents)
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(4 * buckets)).cast("int").alias("chunk")
     dealt, most_small = documents.select(chunk, "doc_id", "text"), boundary(percent)
     nothing = F.lit(None)

@@ -10,8 +10,8 @@ distinct words and word pairs, by sorted 64-bit hashes in a few packed rows, and
 gets them back in the same order; so neither texts nor tables of counts travel
 whole. The final weights are known only after every document was seen. Until then
 a document keeps how often each pair of weight class and ratio of the two shares
-occurred in it. Ratios are kept to a sixteenth of a power of two, which moves a
-word's log10 probability by less than 0.01.
+occurred in it. Ratios are kept to a millionth of a power of two, which moves a
+word's log10 probability by less than 0.0000002.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.keys import bucket_starts, planes, unplanes
+from tiffin.llm.keys import bucket_count, bucket_starts, planes, unplanes
 from tiffin.llm.storage import stored
 from tiffin.llm.words import mix, word_blocks
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5851F42D4C957F2D)
-STEPS = 16
-#: Codes of a class: ratios, and last the one for pairs never seen.
-CODES = 2048
+#: Parts of a power of two to which ratios are kept: to score texts, and to learn the few weights.
+FINE, COARSE = 1 << 20, 16
+#: Powers of two that ratios span. A class's last code is for pairs never seen.
+SPAN = 128
 CLASSES = 24
 _ASKED = "bucket int, pairs boolean, chunk int, keys binary, counts binary"
 _ANSWERS = "chunk int, pairs boolean, bucket int, counts binary, vocabulary long, tokens long"
@@ -67,7 +68,7 @@ def profiles(documents: DataFrame, learns: Column) -> DataFrame:
     Counts come from documents where ``learns``. Each of these is also held against
     the counts of all others, to learn the weights from.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(documents)
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(2 * buckets)).cast("int")
     dealt = documents.select(chunk.alias("chunk"), "doc_id", "text", learns.alias("learns"))
 
@@ -106,15 +107,15 @@ def profiles(documents: DataFrame, learns: Column) -> DataFrame:
         )
         of_word, of_before, of_pair = word[chunk.word], word[chunk.before], pair[chunk.pair]
         texts = len(chunk.counts)
-        codes, times, ends = _by_text(chunk.text, _codes(of_word, of_before, of_pair), texts)
+        codes, times, ends = _by_text(chunk.text, _codes(of_word, of_before, of_pair, FINE), texts)
         learned = rows.column("learns").to_numpy()[chunk.text]
         others = [
             total[learned] - _own_counts(chunk.text[learned], ids[learned])
             for total, ids in ((of_word, chunk.word), (of_before, chunk.before), (of_pair, chunk.pair))
         ]
         # The word before counts as often as it occurs, as in the corpus.
-        held, held_times = np.unique(_codes(*(np.maximum(x, 0) for x in others)), return_counts=True)
-        pack = lambda values, kind: [x.tobytes() for x in np.split(values.astype(kind), ends)]
+        held, held_times = np.unique(_codes(*(np.maximum(x, 0) for x in others), COARSE), return_counts=True)
+        pack = lambda values: [planes(x) for x in np.split(values.astype(np.uint32), ends)]
         one = lambda values, last: pa.array([*values, last])
         return pa.table(
             {
@@ -123,8 +124,8 @@ def profiles(documents: DataFrame, learns: Column) -> DataFrame:
                 "n_tokens": one(chunk.counts.tolist(), 0),
                 "n_known": one(np.bincount(chunk.text, of_word > 0, texts).astype(np.int64).tolist(), 0),
                 "log_counts": one(np.bincount(chunk.text, np.log10(of_word + 1.0), texts).tolist(), 0.0),
-                "codes": one(pack(codes, np.uint16), held.astype(np.uint16).tobytes()),
-                "times": one(pack(times, np.uint32), held_times.astype(np.uint32).tobytes()),
+                "codes": one(pack(codes), planes(held.astype(np.uint32))),
+                "times": one(pack(times), planes(held_times.astype(np.uint32))),
                 "summary": one([False] * texts, True),
                 "vocabulary": one([0] * texts, pa.compute.sum(answers["vocabulary"]).as_py()),
                 "tokens": one([0] * texts, pa.compute.sum(answers["tokens"]).as_py()),
@@ -135,19 +136,20 @@ def profiles(documents: DataFrame, learns: Column) -> DataFrame:
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(profile, _PROFILES)
 
 
-def _codes(word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+def _codes(word: np.ndarray, before: np.ndarray, pair: np.ndarray, steps: int) -> np.ndarray:
     """Class of the weight and ratio of the two shares, but for the corpus size, as one number."""
+    last = SPAN * steps - 1
     kind = np.minimum(np.ceil(np.log2(before + 1.0)), CLASSES - 1).astype(np.int64)
     seen = (pair > 0) & (before > 0)
     ratio = np.where(seen, pair, 1) / np.maximum(before, 1) / (word + 1.0)
-    place = np.minimum(np.rint(-np.log2(np.minimum(ratio, 1.0)) * STEPS), CODES - 2).astype(np.int64)
-    return kind * CODES + np.where(seen, place, CODES - 1)
+    place = np.minimum(np.rint(-np.log2(np.minimum(ratio, 1.0)) * steps), last - 1).astype(np.int64)
+    return kind * (last + 1) + np.where(seen, place, last)
 
 
 def _by_text(text: np.ndarray, codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct codes with their counts, and where all but the last text's end."""
-    keys, times = np.unique(text * (CLASSES * CODES) + codes, return_counts=True)
-    text, codes = np.divmod(keys, CLASSES * CODES)
+    keys, times = np.unique((text << 32) + codes, return_counts=True)
+    text, codes = keys >> 32, keys & 0xFFFFFFFF
     return codes, times, np.searchsorted(text, np.arange(1, texts))
 
 
@@ -159,7 +161,7 @@ def _own_counts(text: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def mixture_weights(codes: np.ndarray, times: np.ndarray, size: int, rounds: int = 60) -> np.ndarray:
     """Expectation-maximisation of each class's weight for the share after the preceding word."""
-    kind, ratio = codes // CODES, _ratios(codes, size)
+    kind, ratio = _decoded(codes, size, COARSE)
     weights, total = np.full(CLASSES, 0.5), np.bincount(kind, times, CLASSES)
     for _ in range(rounds):
         from_pair = weights[kind] * ratio
@@ -169,9 +171,10 @@ def mixture_weights(codes: np.ndarray, times: np.ndarray, size: int, rounds: int
     return weights
 
 
-def _ratios(codes: np.ndarray, size: int) -> np.ndarray:
-    place = codes % CODES
-    return np.where(place == CODES - 1, 0.0, np.exp2(-place / STEPS) * size)
+def _decoded(codes: np.ndarray, size: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes, and how many times likelier a word is after the preceding one than anywhere."""
+    kind, place = np.divmod(codes, SPAN * steps)
+    return kind, np.where(place == SPAN * steps - 1, 0.0, np.exp2(-place / steps) * size)
 
 
 def interpolated_scores(documents: DataFrame, learns: Column) -> DataFrame:
@@ -190,22 +193,22 @@ def interpolated_scores(documents: DataFrame, learns: Column) -> DataFrame:
     def spread(batches):
         for batch in batches:
             for codes, times in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                both = np.frombuffer(codes, np.uint16).astype(np.int32), np.frombuffer(times, np.uint32).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, both)), names=["code", "times"])
+                both = [pa.array(unplanes(x, np.uint32).astype(np.int64)) for x in (codes, times)]
+                yield pa.RecordBatch.from_arrays(both, names=["code", "times"])
 
-    held = summaries.select("codes", "times").mapInArrow(spread, "code int, times long")
+    held = summaries.select("codes", "times").mapInArrow(spread, "code long, times long")
     held = held.groupBy("code").agg(F.sum("times").alias("times")).toArrow()
     codes, times = (held.column(x).to_numpy().astype(np.int64) for x in ("code", "times"))
-    every = np.arange(CLASSES * CODES)
-    weights = mixture_weights(codes, times, size)[every // CODES]
-    gains = np.log10(np.maximum(1 - weights + weights * _ratios(every, size), 1e-300))
+    weights = mixture_weights(codes, times, size)
+
+    def gain(codes: bytes, times: bytes) -> float:
+        kind, ratio = _decoded(unplanes(codes, np.uint32).astype(np.int64), size, FINE)
+        weight = weights[kind]
+        return float(np.log10(np.maximum(1 - weight + weight * ratio, 1e-300)) @ unplanes(times, np.uint32))
 
     def score(batches):
         for batch in batches:
-            codes, counts = batch.column("codes").to_pylist(), batch.column("times").to_pylist()
-            gained = [
-                float(gains[np.frombuffer(c, np.uint16)] @ np.frombuffer(n, np.uint32)) for c, n in zip(codes, counts, strict=True)
-            ]
+            gained = list(map(gain, batch.column("codes").to_pylist(), batch.column("times").to_pylist()))
             base = batch.column("log_counts").to_numpy() - batch.column("n_tokens").to_numpy() * np.log10(size)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x) for x in ("doc_id", "learns", "n_tokens", "n_known")), pa.array(base), pa.array(base + gained)],
