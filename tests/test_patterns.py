@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import random
+import re
 import shutil
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 
 from samples import data
-from tiffin.operators import cash_effect, complaint_terms, courier_overlap, people, punctuality, similar_restaurants
+from tiffin.operators import cash_effect, complaint_terms, courier_overlap, groups, people, punctuality, similar_restaurants
 from tiffin.plans import reports, streams
 from tiffin.plans.inputs import cleaned_tables, typed_tables
 from tiffin.sources.schemas import ORDERS
@@ -89,6 +90,15 @@ def test_people_equal_a_comparison_of_all_names(spark):
     assert people.link_customer_ids(table.limit(0)).count() == 0
 
 
+def test_long_chains_of_ids_do_not_swell_the_plan(spark, capsys):
+    ids = random.Random(4).sample(range(1, 1000), 200)
+    people_found = groups.smallest_reachable(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert sorted(map(tuple, people_found.collect())) == [(i, min(ids)) for i in sorted(ids)]
+    people_found.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([0-9.E+]+)", capsys.readouterr().out)
+    assert sizes and all(float(size) < 1e9 for size in sizes)
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_people_of_the_sample_tables(spark, sample):
     rows = [tuple(r) for r in cleaned_tables(spark, data(sample)).customers.select("customer_id", "customer_name", "city").collect()]
