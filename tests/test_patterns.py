@@ -193,6 +193,15 @@ def test_split_customers_share_the_same_restaurants(spark):
     assert len(whole) == 60 * 59 // 2
 
 
+def test_pairs_of_restaurants_are_counted_where_they_are_formed(spark, capsys):
+    visits = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3)], "customer_id long, restaurant_id long")
+    pairs = similar_restaurants.shared_customers(visits)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
+    assert similar_restaurants.shared_customers(visits.limit(0)).count() == 0
+    pairs.explain()
+    assert "hashpartitioning(a#" not in capsys.readouterr().out
+
+
 def test_orders_carried_over_a_slot_count_once(spark):
     at = lambda h, m=0: dt.datetime(2024, 1, 1) + dt.timedelta(hours=h, minutes=m)
     rows = [(1, at(5), at(7)), (2, at(5, 30), at(30)), (3, at(7), at(8)), (4, at(9), at(9)), (5, at(40), at(41))]
