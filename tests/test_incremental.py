@@ -12,6 +12,7 @@ from tiffin.operators.current import latest_state
 from tiffin.operators.features import customer_features
 from tiffin.plans.incremental import apply_order_batches, refresh_customer_behaviour
 from tiffin.plans.inputs import typed_tables
+from tiffin.sources.schemas import ORDERS, RAW_SCHEMAS
 
 
 def by_status(orders):
@@ -41,6 +42,18 @@ def test_current_orders_independent_of_batching(spark, scratch):
     assert a.count() == orders.select("order_id").distinct().count()
 
 
+def test_tasks_share_a_large_bucket(spark, scratch):
+    order = F.col("id").alias("order_id")
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[ORDERS].fields if f.name != "order_id"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = os.path.join(scratch, "one_bucket")
+        assert apply_order_batches(spark, [("all", spark.range(500).select(order, *rest))], path, buckets=1).count() == 500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{path}/v=0/bucket=0/*.parquet")) > 1
+
+
 def test_reapplying_and_resuming(spark, scratch):
     orders = typed_tables(spark, data("odd")).orders
     batches = by_year(orders)

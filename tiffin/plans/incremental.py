@@ -37,6 +37,9 @@ from tiffin.sources.schemas import ORDERS, RAW_SCHEMAS
 #: Buckets of a new table. A bucket should hold some 100 MB: take thousands for very large tables.
 BUCKETS = 16
 
+#: Slices of a bucket that tasks may write on their own.
+SLICES = 16
+
 
 class BucketedTable:
     """A stored table of one row per ``key``, and the record of batches applied to it."""
@@ -77,9 +80,9 @@ class BucketedTable:
     def replace(self, batch_id: str, rows: DataFrame, buckets: list[int]) -> None:
         """Store ``rows`` as the whole content of ``buckets``, and record the batch as applied."""
         if buckets:
-            rows.withColumn("bucket", self.bucket()).repartition(len(buckets), "bucket").write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(f"{self.path}/v={self.next}")
+            # By slices, since a task must sort what it writes, and the buckets of a large table grow with it.
+            dealt = rows.withColumn("bucket", self.bucket()).repartition("bucket", F.pmod(F.hash(self.key), F.lit(SLICES)))
+            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={self.next}")
         record = [(batch_id, self.next, self.buckets, buckets)]
         self.spark.createDataFrame(record, self.RECORD).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/applied/{batch_id}")
         self.applied.add(batch_id)
