@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from samples import data
-from tiffin.operators import cash_effect, complaint_terms, courier_overlap, groups, people, punctuality, similar_restaurants
+from tiffin.operators import cash_effect, complaint_terms, courier_overlap, groups, order_facts, people, punctuality, similar_restaurants
 from tiffin.plans import reports, streams
 from tiffin.plans.inputs import cleaned_tables, typed_tables
 from tiffin.sources.schemas import ORDERS
@@ -231,3 +231,15 @@ def test_alerts_are_raised_once_and_withdrawn(spark, tmp_path):
     assert arrive("c", (1, "Delivered", at(0), at(30)), (5, "Placed", at(70), None), (3, "Placed", at(0), None)) == {2: None, 3: at(50)}
     assert arrive("d", (2, "Cancelled", at(10), None), (4, "Delivered", at(46), at(99))) == {3: at(50), 4: at(99)}
     assert {r.order_id for r in streams.late_order_alerts(spark, str(tmp_path)).collect()} == {3, 4}
+
+
+def test_order_facts_do_not_sort_orders_by_restaurant_or_customer(spark, capsys):
+    t = cleaned_tables(spark, data("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        order_facts.order_facts(t.orders, t.customers, t.restaurants, t.partners, t.ratings).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [restaurant_id" in plan and "ShuffledHashJoin [customer_id" in plan

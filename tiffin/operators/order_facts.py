@@ -13,9 +13,14 @@ from tiffin.operators.delays import LATE_MINUTES
 # Statuses of orders that are still under way.
 UNDER_WAY = ("Placed", "Out for Delivery")
 
+#: Order rows that one task compares.
+ROWS_PER_TASK = 200_000
+
 
 def without_stale_rows(orders: DataFrame) -> DataFrame:
     """Distinct order rows, less those still under way whose order has an outcome too."""
+    # Comparing rows takes many times their stored size in memory.
+    orders = orders.repartition(orders.count() // ROWS_PER_TASK + 1, "order_id")
     under_way = F.col("status").isin(*UNDER_WAY)
     ended = orders.where(~under_way).select("order_id").distinct()
     rows = orders.distinct()
@@ -46,12 +51,13 @@ def order_facts(
         "restaurant_id", "restaurant_name", "cuisine_type", F.col("city").alias("restaurant_city")
     ).dropDuplicates(["restaurant_id"])
     couriers = partners.select("partner_id", "vehicle_type").dropDuplicates(["partner_id"])
+    # Hashing what is joined spares sorting the orders, of which one restaurant or customer may have very many.
     return (
         without_stale_rows(orders)
         .join(stars, "order_id", "left")
-        .join(places, "restaurant_id", "left")
-        .join(couriers, "partner_id", "left")
-        .join(cities, "customer_id", "left")
+        .join(places.hint("shuffle_hash"), "restaurant_id", "left")
+        .join(couriers.hint("shuffle_hash"), "partner_id", "left")
+        .join(cities.hint("shuffle_hash"), "customer_id", "left")
         .withColumn("delivery_minutes", F.when(is_delivered(), delivery_minutes()).cast("bigint"))
         .select(
             "order_id",
