@@ -10,6 +10,7 @@ import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from samples import data
@@ -36,6 +37,34 @@ def test_periods_are_the_cheapest_of_all_cuts():
             assert total(found) == pytest.approx(min(total([0, *c]) for c in cuts))
 
 
+def test_restaurants_are_cut_together_as_they_are_alone():
+    rng = np.random.default_rng(3)
+    sizes = [40, 1, 90, 7, 90]
+    begin = np.cumsum([0, *sizes[:-1]])
+    deliveries = rng.integers(1, 30, sum(sizes))
+    late = rng.binomial(deliveries, np.where(np.arange(sum(sizes)) % 50 < 25, 0.1, 0.8))
+    alone = [[b + x for x in punctuality.best_periods(deliveries[b : b + n], late[b : b + n])] for b, n in zip(begin, sizes)]
+    assert punctuality.best_periods(deliveries, late, begin=begin) == list(itertools.chain.from_iterable(alone))
+    assert len(list(itertools.chain.from_iterable(alone))) > len(sizes)
+
+
+def test_a_restaurant_may_go_on_in_the_next_batch():
+    days = pa.table(
+        {
+            "restaurant_id": pa.array([None] * 3 + [0] * 50 + [8] * 20, pa.int64()),
+            "day": pa.array([*range(3), *range(50), *range(20)], pa.int32()).cast(pa.date32()),
+            "deliveries": pa.array([9] * 73, pa.int64()),
+            "late_deliveries": pa.array([1] * 28 + [8] * 25 + [1] * 20, pa.int64()),
+        }
+    )
+    whole, parts = (
+        pa.Table.from_batches(punctuality._cut(iter(days.to_batches(max_chunksize=n)))).to_pydict() for n in (100, 6)
+    )
+    assert parts == whole
+    assert whole["restaurant_id"] == [None, 0, 0, 8]
+    assert whole["deliveries"] == [27, 225, 225, 180]
+
+
 def test_shifts_are_found_and_steady_restaurants_left_whole(spark):
     rng = random.Random(2)
     start, rows = dt.datetime(2024, 1, 1, 12), []
