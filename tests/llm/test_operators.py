@@ -91,6 +91,18 @@ def test_ids_of_random_texts_equal_the_tokenizers():
     assert [x for x, y in zip(chosen, found, strict=True) if token_ids(x) != y] == []
 
 
+def test_a_full_cache_keeps_the_words_met_first(monkeypatch):
+    from tiffin.llm import tokens
+
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 3)
+    encoder = tokens.Encoder(tokens.tokenizer_json())
+    encoder.encode([b"the of and", b"some rare, words here"])
+    ids, _ = encoder.encode([b"the rare"])
+    assert list(encoder.cache) == [b"the", b"of", b"and", b"rare"]
+    assert ids.tolist() == token_ids("the rare")
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packed_ids_come_back(bits):
     values = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)

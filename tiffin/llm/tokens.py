@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -18,8 +19,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 1
-#: Some 70 MB. Most words of a large corpus occur once, and the frequent ones soon return to an emptied cache.
+#: Some 70 MB. Most words of a large corpus occur once, and the frequent ones are among the first to be met.
 CACHED_WORDS = 250_000
+#: The first words of a full cache, which stay.
+KEPT_WORDS = 100_000
 BLOCK_BYTES = 8 << 20
 _encoders: dict[int, Encoder] = {}
 
@@ -40,17 +43,28 @@ def encoder(definition: str) -> Encoder:
 
 
 class _Shapes(dict):
-    """The form in which the model sees a letter, asked of the tokenizer once per letter."""
+    """The form in which the model sees a letter, by its code point, asked of the tokenizer once per letter."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
 
-    def __missing__(self, letter: str) -> str:
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+    def __missing__(self, letter: int) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(letter)))
         self[letter] = "".join(x for x, _ in pieces)
         return self[letter]
 
 
+class _Words(dict):
+    """Ids of words, found by ``encode`` when a word is first asked for."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class Encoder:
     """Encodes texts as ids, each text followed by an end id.
 
@@ -62,6 +76,7 @@ class Encoder:
     def __init__(self, definition: str, end_id: int = END_ID):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.end = self._bytes([end_id])
         a, b, both = map(self._whole, ("a", "b", "a b"))
         if both != a + b:
@@ -74,28 +89,32 @@ class Encoder:
         self.joins_letters = self._plain(letters) == self._whole(letters)
         self.specials = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters: dict[str, bool] = {}
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = _Words(self._word)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of each text's ids, end id included."""
         cache, ids = self.cache, []
         if len(cache) > CACHED_WORDS:
+            kept = list(islice(cache.items(), KEPT_WORDS))
             cache.clear()
+            cache.update(kept)
         for text in texts:
             special = any(x in text for x in self.specials)
             words = (text if special else self.fold(text)).split()
-            for word in set(words).difference(cache):
-                marked = special and any(x in word for x in self.specials)
-                cache[word] = self._whole(word.decode()) if marked else self._word(word)
+            if special:
+                marked = {word for word in words if any(x in word for x in self.specials)}
+                cache.update((word, self._whole(word.decode())) for word in marked.difference(cache))
             ids.append(b"".join(map(cache.__getitem__, words)) + self.end)
         return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     def _word(self, word: bytes) -> bytes:
+        if self.joins_letters and word.isalpha() and word.islower():
+            return self._plain(word.decode())
         stem = word.rstrip(self.closing)
         text = stem.decode()
         # A letter may end in a combining mark once it is normalised, which would join the punctuation.
         if text and stem != word and text[-1].isalpha() and self._stays_letter(text[-1]):
-            return self._known(stem) + self._known(word[len(stem) :])
+            return self.cache[stem] + self.cache[word[len(stem) :]]
         text = word.decode()
         if self.joins_letters and text.isalpha() and text == text.lower() and is_normalized("NFC", text):
             return self._plain(text)
@@ -106,13 +125,8 @@ class Encoder:
             self.letters[letter] = self.tokenizer.normalizer.normalize_str(letter)[-1:].isalpha()
         return self.letters[letter]
 
-    def _known(self, word: bytes) -> bytes:
-        if word not in self.cache:
-            self.cache[word] = self._word(word)
-        return self.cache[word]
-
     def _plain(self, text: str) -> bytes:
-        return self._bytes([x.id for x in self.tokenizer.model.tokenize("".join(map(self.shapes.__getitem__, text)))])
+        return self._bytes([x.id for x in self.model.tokenize(text.translate(self.shapes))])
 
     def _whole(self, text: str) -> bytes:
         return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
