@@ -72,6 +72,30 @@ def test_stale_placed_copy_never_undoes_delivery(spark, scratch):
     assert {r.status for r in out.collect()} == {"Delivered"}
 
 
+def test_each_batch_is_computed_once(spark, scratch):
+    orders = typed_tables(spark, data("odd")).orders
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    batches = [(name, rows.mapInArrow(counted, rows.schema)) for name, rows in by_year(orders)]
+    got = apply_order_batches(spark, batches, os.path.join(scratch, "computed_once"))
+    assert rows(got) == rows(latest_state(orders))
+    assert computed.value == orders.count()
+
+
+def test_rows_without_an_order_id_stay_one_per_batch(spark, scratch):
+    orders = typed_tables(spark, data("odd")).orders
+    nameless = orders.where("order_id % 50 = 1").withColumn("order_id", F.lit(None).cast("long"))
+    batches = [("a", orders.unionByName(nameless)), ("b", nameless.unionByName(nameless)), ("none", orders.limit(0))]
+    got = apply_order_batches(spark, batches, os.path.join(scratch, "nameless"))
+    assert got.where("order_id IS NULL").collect() == latest_state(nameless).collect() * 2
+    assert rows(got.where("order_id IS NOT NULL")) == rows(latest_state(orders))
+
+
 def file_times(path):
     """Time of each data file by name, of the version of each bucket that counts."""
     return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/v=*/bucket=*/part-*")}

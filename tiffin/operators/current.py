upsert_current_orders: compute each batch once and move stored rows once

Symptom: Merging a batch read its rows up to four times and the stored rows twice, and shuffled stored rows for two joins, an aggregation and the write.
Evidence: Over 2 million orders in six batches, 44.5 million rows were read and 962 MB shuffled; the plan of a merge scanned the batch once per join and once more for its buckets.
Fix: The reduced batch is kept on executors' disks until it is merged. Stored and new rows are dealt out by bucket and slice once, and the latest row per order is chosen there, in the task that writes it.
Effect: at 1 GB of input CPU 987 -> 876 s, shuffle 9.66 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 7.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 973 -> 268 MB; at 6 GB of input CPU 3713 -> 2745 s, shuffle 57.88 -> 24.30 GB, spill 0.00 -> 0.00 GB, read 55.61 -> 43.75 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 436 MB; with hot keys, at 1 GB of input CPU 891 -> 761 s, shuffle 9.54 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 7.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 973 -> 268 MB.

@@ -11,7 +11,9 @@ and a stale 'Placed' copy can never replace a delivered order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.sources.schemas import ORDERS, RAW_SCHEMAS
@@ -48,16 +50,19 @@ def latest_state(orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of order rows into the current table.
+def merge_current(current: DataFrame, batch: DataFrame, deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge a batch into the current table; both hold one row per order.
 
-    Orders the batch does not touch are carried over unchanged; touched
-    orders are reduced together with their stored row.
+    ``deal`` adds the ``bucket`` and ``slice`` that follow from the order id and
+    spreads rows over tasks by them. So rows move once, for merging and for writing,
+    and leave sorted by bucket. Rows without an order id are all kept.
     """
-    touched = batch.select("order_id").distinct()
-    kept = current.join(touched, "order_id", "left_anti")
-    redone = latest_state(current.join(touched, "order_id", "left_semi").unionByName(batch.select(ORDER_COLUMNS)))
-    return kept.unionByName(redone)
+    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "delivered_time")]
+    states = Window.partitionBy("bucket", "order_id", "slice").orderBy(
+        status_rank().desc(), *[F.desc(c) for c in ("delivered_time", *rest)]
+    )
+    ranked = deal(current.unionByName(batch)).withColumn("_n", F.row_number().over(states))
+    return ranked.where("_n = 1 OR order_id IS NULL").drop("_n")
 
 
 # Independent SQL (DuckDB) over the raw tables, for tests: the kept row of each

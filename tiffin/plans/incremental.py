@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +78,18 @@ class BucketedTable:
         paths = [f"{self.path}/v={self.versions[b]}/bucket={b}" for b in held]
         return self.spark.read.schema(self.empty.schema).parquet(*paths) if paths else self.empty
 
-    def replace(self, batch_id: str, rows: DataFrame, buckets: list[int]) -> None:
-        """Store ``rows`` as the whole content of ``buckets``, and record the batch as applied."""
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket and slice, those of one slice in one task.
+
+        By slices, since a task must sort what it writes, and the buckets of a large table grow with it.
+        """
+        place = {"bucket": self.bucket(), "slice": F.pmod(F.hash(self.key), F.lit(SLICES))}
+        return rows.withColumns(place).repartition("bucket", "slice")
+
+    def replace(self, batch_id: str, dealt: DataFrame, buckets: list[int]) -> None:
+        """Store rows from ``deal`` as the whole content of ``buckets``, and record the batch as applied."""
         if buckets:
-            # By slices, since a task must sort what it writes, and the buckets of a large table grow with it.
-            dealt = rows.withColumn("bucket", self.bucket()).repartition("bucket", F.pmod(F.hash(self.key), F.lit(SLICES)))
-            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={self.next}")
+            dealt.drop("slice").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={self.next}")
         record = [(batch_id, self.next, self.buckets, buckets)]
         self.spark.createDataFrame(record, self.RECORD).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/applied/{batch_id}")
         self.applied.add(batch_id)
@@ -101,9 +108,13 @@ def apply_order_batches(
     table = BucketedTable(spark, table_path, "order_id", RAW_SCHEMAS[ORDERS], buckets)
     for batch_id, rows in batches:
         if batch_id not in table.applied:
-            rows = latest_state(rows.select(ORDER_COLUMNS))
-            touched = table.touched(rows)
-            table.replace(batch_id, merge_current(table.read(touched), rows), touched)
+            # Kept on disk until merged, since its buckets must be known before stored rows are read.
+            rows = latest_state(rows.select(ORDER_COLUMNS)).persist(StorageLevel.DISK_ONLY)
+            try:
+                touched = table.touched(rows)
+                table.replace(batch_id, merge_current(table.read(touched), rows, table.deal), touched)
+            finally:
+                rows.unpersist()
     return table.read()
 
 
@@ -154,10 +165,10 @@ def refresh_customer_behaviour(
     )
     touched = table.touched(changed)
     if touched:
-        table.replace(f"customers-{table.next}", _merged(table.read(touched), changed, as_of), touched)
+        table.replace(f"customers-{table.next}", table.deal(_merged(table.read(touched), changed, as_of)), touched)
     for batch_id, rows in batches:
         if batch_id not in table.applied:
             delta = delivered_accumulators(rows).withColumn("copies", F.lit(0).cast("long"))
             touched = table.touched(delta)
-            table.replace(batch_id, _merged(table.read(touched), delta, as_of), touched)
+            table.replace(batch_id, table.deal(_merged(table.read(touched), delta, as_of)), touched)
     return table.read().where("copies > 0").select(FEATURE_COLUMNS)
