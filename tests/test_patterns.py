@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from samples import data
-from tiffin.operators import cash_effect, complaint_terms, courier_overlap, groups, order_facts, people, punctuality, similar_restaurants
+from tiffin.operators import cash_effect, churn_paths, complaint_terms, courier_overlap, groups, order_facts, people, punctuality, similar_restaurants
 from tiffin.plans import reports, streams
 from tiffin.plans.inputs import cleaned_tables, typed_tables
 from tiffin.sources.schemas import ORDERS
@@ -170,6 +170,42 @@ def test_paths_equal_an_exhaustive_count(spark, sample):
     assert {r.path: (r.customers, r.churned_customers) for r in reports.churn_paths(spark, data(sample)).collect()} == expected
 
 
+def test_paths_with_a_busy_customer_and_gaps_in_the_data(spark):
+    rng, start = random.Random(9), dt.datetime(2024, 1, 1)
+    orders, ratings, expected = [], [], Counter()
+    sizes = [0] * 5 + [rng.randrange(1, 7) for _ in range(50)] + [4000]
+    for customer, size in enumerate(sizes):
+        kinds = [rng.choice(churn_paths.KINDS) for _ in range(size)]
+        for n, kind in enumerate(kinds):
+            order, t = len(orders), start + dt.timedelta(minutes=n) if n else None
+            late = (t, t + dt.timedelta(hours=1)) if t else (None, None)
+            if kind == "late" and not t:
+                kinds[n] = None  # Without a time it can't be late.
+            orders.append((customer, order, *late, "Cancelled" if kind == "cancelled" else "Delivered"))
+            ratings += [(order, r) for r in ((5, None, 2, 1) if kind == "badly rated" else (3, None))]
+        if not size:
+            orders.append((customer, len(orders), start, start, "Delivered"))
+        for length in range(1, 7):
+            for path in itertools.product(churn_paths.KINDS, repeat=length):
+                left = iter(kinds)
+                expected[" > ".join(path)] += all(k in left for k in path)
+    nobody = [(None, -n, start, None, "Cancelled") for n in range(1, 90)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    schema = "customer_id long, order_id long, order_time timestamp_ntz, delivered_time timestamp_ntz, status string"
+    table = spark.createDataFrame(orders + nobody + orders[::3], schema)
+    rated = spark.createDataFrame(ratings + [(None, 1)] * 9, "order_id long, customer_rating int")
+    found = churn_paths.churn_paths(table.mapInArrow(counted, table.schema), rated).collect()
+    assert {r.path: r.customers for r in found} == {p: n for p, n in expected.items() if n * 20 >= len(sizes)}
+    assert all(r.churned_customers == r.customers for r in found)
+    assert computed.value <= 2 * table.count()
+
+
 def test_interval_covers_a_planted_effect_of_cash_and_none(spark):
     rng = random.Random(5)
     orders, payments = [], []
